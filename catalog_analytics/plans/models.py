@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.operators import marts, quality, staging
+from catalog_analytics.plans.catalog import CATALOG_MODELS_SQL
 from catalog_analytics.sinks.tables import TableStore, publish_view, quote_name
 from catalog_analytics.sources.catalog import CATALOG_TABLES
 
@@ -116,3 +117,9 @@ def build_models_job(spark: SparkSession, catalog_dir: str) -> DataFrame:
     publish_raw_views(spark, catalog_dir)
     store = TableStore(spark, scratch_dir(spark, "models"))
     return build_models(spark, store)
+
+
+BUILD_MODELS_SQL = CATALOG_MODELS_SQL + " UNION ALL ".join(
+    [f"SELECT '{v}' AS model, 'view' AS kind, count(*) AS n_rows FROM {v}" for v in STAGING_VIEWS]
+    + [f"SELECT '{m}', 'table', count(*) FROM {m}" for m in MART_LAYOUT]
+)

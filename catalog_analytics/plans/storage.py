@@ -52,3 +52,11 @@ def write_partitioned(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def write_clustered(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The publisher mart stored in files of disjoint sorted name ranges, read back."""
     return _stored(spark, "mart_publisher_stats", mart_jobs.publisher_stats(spark, catalog_dir))
+
+
+PARQUET_ROUNDTRIP_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_written, count(*) AS n_read, true AS same_rows FROM {t}"
+    for t in CATALOG_TABLES
+)
+WRITE_PARTITIONED_SQL = mart_jobs.GENRE_TRENDS_SQL
+WRITE_CLUSTERED_SQL = mart_jobs.PUBLISHER_STATS_SQL

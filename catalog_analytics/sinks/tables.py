@@ -17,11 +17,13 @@ per table at a time.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from catalog_analytics.functions.dates import sql_string
@@ -48,6 +50,9 @@ def clustered(df: DataFrame, keys, partition_by: str | None = None, num_files: i
     return ranged.sortWithinPartitions(*order)
 
 
+POINTER_SCHEMA = "version STRING, path STRING, schema STRING"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder, published by name."""
 
@@ -60,9 +65,25 @@ class TableStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         return f"{self.root}/{name}/{version}"
 
+    def _pointer_dir(self, name: str) -> str:
+        return f"{self.root}/pointers/{name}"
+
     def current_path(self, name: str) -> str | None:
+        """The version folder ``name`` reads, also when published by an earlier run."""
+        if name not in self._current:
+            self._reopen(name)
         return self._current.get(name)
 
+    def _reopen(self, name: str) -> None:
+        try:
+            pointers = self.spark.read.schema(POINTER_SCHEMA).json(self._pointer_dir(name))
+            latest = pointers.orderBy(F.desc("version")).limit(1).collect()
+        except AnalysisException:
+            return
+        if latest:
+            row = latest[0]
+            self.publish(name, row["path"], StructType.fromJson(json.loads(row["schema"])), record=False)
+
     def write(
         self,
         df: DataFrame,
@@ -93,14 +114,14 @@ class TableStore:
 
         New files join the version folder; existing files are not rewritten.
         """
-        path = self._current[name]
+        path = self.current_path(name)
         df.write.format("parquet").mode("append").save(path)
         self.publish(name, path, df.schema)
         return path
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str, cluster_by=()) -> str:
         """Replace only the partitions of table ``name`` that ``df`` has rows for."""
-        path = self._current[name]
+        path = self.current_path(name)
         out = clustered(df, cluster_by, partition_by) if cluster_by else df
         (
             out.write.format("parquet")
@@ -112,7 +133,7 @@ class TableStore:
         self.publish(name, path, df.schema, partition_by)
         return path
 
-    def publish(self, name: str, path: str, schema: StructType, partition_by: str | None = None) -> None:
+    def publish(self, name: str, path: str, schema: StructType, partition_by: str | None = None, record: bool = True) -> None:
         """Point ``name`` at a stored version, with ``schema``'s column order and types.
 
         The version is registered as ``<name>__stored`` with the schema given
@@ -127,7 +148,13 @@ class TableStore:
         )
         cols = ", ".join(quote_name(f.name) for f in schema.fields)
         publish_view(self.spark, name, f"SELECT {cols} FROM {quote_name(stored)}")
+        if record and self._current.get(name) != path:
+            # One small record per published version; the newest one is current.
+            row = [(path.rsplit("/", 1)[-1], path, json.dumps(schema.jsonValue()))]
+            self.spark.createDataFrame(row, POINTER_SCHEMA).coalesce(1).write.mode("append").json(self._pointer_dir(name))
         self._current[name] = path
 
     def read(self, name: str) -> DataFrame:
+        if name not in self._current:
+            self._reopen(name)
         return self.spark.table(quote_name(name))
