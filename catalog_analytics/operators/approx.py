@@ -1,9 +1,11 @@
 """Approximate aggregates for very large catalogs, and a column profile.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-standard deviation small enough that estimates stay within a few percent;
-quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) with
-an accuracy bound of 1 / accuracy of the group's row count. Both are
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``),
+whose aggregation buffer is one compact binary sketch; with 2^14 buckets the
+relative standard error is about 0.8%, so estimates stay well within 5%, and
+small counts are exact. Values are hashed with ``xxhash64`` first so that any
+column type can be counted. Quantiles use Spark's Greenwald-Khanna summaries
+(``percentile_approx``) with a rank error of at most rows / accuracy. Both are
 mergeable sketches, so partial aggregation happens on the map side and no
 group is ever gathered whole.
 """
@@ -15,26 +17,32 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.functions.measures import price_guard
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps the
-# estimate within 5% of the truth at better than four standard deviations.
-DISTINCT_RSD = 0.01
+# Log2 of the number of HLL buckets: 14 gives about 0.8% relative standard error.
+SKETCH_LG_K = 14
 # Quantile accuracy: the rank error is at most rows / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_publisher_games(publisher_rows: DataFrame, min_games: int = 10, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str | F.Column, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of a column of any type."""
+    c = F.col(column) if isinstance(column, str) else column
+    hashed = F.when(c.isNotNull(), F.xxhash64(c))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k))
+
+
+def approx_publisher_games(publisher_rows: DataFrame, min_games: int = 10, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per publisher name: estimated distinct games and exact joined rows, kept at >= min_games."""
     agg = publisher_rows.groupBy("publisher_name").agg(
-        F.approx_count_distinct("appid", rsd).alias("approx_games"),
+        approx_distinct("appid", lg_k).alias("approx_games"),
         F.count(F.lit(1)).alias("n_links"),
     )
     return agg.where(F.col("approx_games") >= min_games)
 
 
-def approx_genre_reach(genre_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_genre_reach(genre_rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per genre name and year: estimated distinct games and exact joined rows."""
     return genre_rows.groupBy("genre_description", "release_year").agg(
-        F.approx_count_distinct("appid", rsd).alias("approx_games"),
+        approx_distinct("appid", lg_k).alias("approx_games"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
@@ -52,7 +60,7 @@ def approx_price_quantiles(apps: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
     )
 
 
-def column_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def column_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row per column: position, rows, exact NULLs and estimated distinct values.
 
     All columns are profiled in a single aggregation pass; the per-column
@@ -62,7 +70,7 @@ def column_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
+        aggs.append(approx_distinct(c, lg_k).alias(f"_d{i}"))
     stats = df.agg(*aggs)
     rows = F.array(
         *[
