@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalog_analytics.operators import approx, companies, marts, reports, tags, yearly
+from catalog_analytics.operators import approx, companies, graph, marts, reports, tags, yearly
 from catalog_analytics.operators.latest import latest_rows
 from catalog_analytics.plans.catalog import CATALOG_MODELS_SQL, StagedCatalog
+from catalog_analytics.session import checkpoint_root
 
 
 def _releases(c: StagedCatalog) -> DataFrame:
@@ -138,6 +139,12 @@ def column_profile(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return approx.column_profile(StagedCatalog(spark, catalog_dir).raw("applications"))
 
 
+def studio_components(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    c = StagedCatalog(spark, catalog_dir)
+    return graph.studio_components(c.raw("application_publishers"), c.raw("application_developers"))
+
+
 def applications_latest(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return latest_rows(StagedCatalog(spark, catalog_dir).raw("applications"))
 
