@@ -44,19 +44,32 @@ def orphan_links(links: DataFrame, key: str, targets: DataFrame, target_key: str
 
 
 def orphan_link_counts(links: DataFrame, name: str, apps: DataFrame, lookup: DataFrame, lookup_key: str) -> DataFrame:
-    """Two rows for one link table: orphans on the listing side and on the lookup side."""
-    sides = []
-    for side, key, targets, target_key in (
-        ("appid", "appid", apps, "appid"),
-        ("lookup", lookup_key, lookup, "id"),
-    ):
-        orphans = orphan_links(links.select(key), key, targets, target_key)
-        sides.append(
-            orphans.agg(
-                F.count(F.lit(1)).alias("n_orphans"), F.count_distinct(key).alias("n_distinct")
-            ).select(F.lit(name).alias("link_table"), F.lit(side).alias("side"), "n_orphans", "n_distinct")
-        )
-    return sides[0].unionByName(sides[1])
+    """Two rows for one link table: orphans on the listing side and on the lookup side.
+
+    The link table is read once: each row is tagged by a left join against the
+    distinct listing ids and the distinct lookup ids, and one aggregation
+    counts orphan rows and distinct orphan ids on both sides.
+    """
+    app_ids = apps.select(F.col("appid").alias("_app")).where(F.col("_app").isNotNull()).distinct()
+    lookup_ids = lookup.select(F.col("id").alias("_lk")).where(F.col("_lk").isNotNull()).distinct()
+    tagged = (
+        links.select("appid", lookup_key)
+        .join(app_ids, F.col("appid") == F.col("_app"), "left")
+        .join(lookup_ids, F.col(lookup_key) == F.col("_lk"), "left")
+    )
+    app_orphan = F.col("appid").isNotNull() & F.col("_app").isNull()
+    lookup_orphan = F.col(lookup_key).isNotNull() & F.col("_lk").isNull()
+    counts = tagged.agg(
+        F.count_if(app_orphan).alias("a_rows"),
+        F.count_distinct(F.when(app_orphan, F.col("appid"))).alias("a_ids"),
+        F.count_if(lookup_orphan).alias("l_rows"),
+        F.count_distinct(F.when(lookup_orphan, F.col(lookup_key))).alias("l_ids"),
+    )
+    sides = F.array(
+        F.struct(F.lit("appid").alias("side"), F.col("a_rows").alias("n_orphans"), F.col("a_ids").alias("n_distinct")),
+        F.struct(F.lit("lookup").alias("side"), F.col("l_rows").alias("n_orphans"), F.col("l_ids").alias("n_distinct")),
+    )
+    return counts.select(F.lit(name).alias("link_table"), F.inline(sides))
 
 
 @dataclass(frozen=True)
@@ -70,21 +83,49 @@ class Check:
     severity: str = "error"
 
 
-def _failure_count(df: DataFrame, check: Check) -> Column:
-    c = F.col(check.column)
-    if check.kind == "not_null":
-        return F.count_if(c.isNull())
-    raise ValueError(check.kind)
+def _report_row(model: str, ch: Check, failures: Column) -> Column:
+    return F.struct(
+        F.lit(model).alias("model"),
+        F.lit(ch.column).alias("column_name"),
+        F.lit(ch.kind).alias("check_name"),
+        F.lit(ch.severity).alias("severity"),
+        F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
+def _model_pass(df: DataFrame, model: str, unique: Check | None, nulls: list[Check]) -> DataFrame:
+    """One uniqueness check and any number of NULL checks of a model in one pass.
+
+    With a uniqueness check, rows are first counted per key (map-side partial
+    aggregation), carrying per-key NULL counts, and a global aggregation then
+    counts repeated keys and sums the NULLs.
+    """
+    if unique is None:
+        agg = df.agg(*[F.count_if(F.col(ch.column).isNull()).alias(f"z{i}") for i, ch in enumerate(nulls)])
+        rows = [_report_row(model, ch, F.col(f"z{i}")) for i, ch in enumerate(nulls)]
+        return agg.select(F.inline(F.array(*rows)))
+    key = unique.column
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(ch.column).isNull()).alias(f"z{i}") for i, ch in enumerate(nulls)],
+    )
+    agg = per_key.agg(
+        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("u"),
+        *[F.sum(f"z{i}").alias(f"z{i}") for i in range(len(nulls))],
+    )
+    rows = [_report_row(model, unique, F.col("u"))] + [_report_row(model, ch, F.col(f"z{i}")) for i, ch in enumerate(nulls)]
+    return agg.select(F.inline(F.array(*rows)))
 
 
 def quality_report(spark: SparkSession, models: dict[str, DataFrame], checks) -> DataFrame:
     """Run declared checks over named models; one report row per check.
 
-    ``not_null`` checks of one model share a single aggregation pass; each
-    ``unique`` and ``accepted_values`` check is a grouped count whose number
-    of failing values is summed. Failures are: NULL rows for ``not_null``,
-    distinct repeated values for ``unique``, distinct unlisted values for
-    ``accepted_values``.
+    Each model is read once for its first uniqueness check and all its NULL
+    checks; further uniqueness checks and accepted-values checks add one
+    grouped count each. Failures are: NULL rows for ``not_null``, distinct
+    repeated values for ``unique``, distinct unlisted values for
+    ``accepted_values``. Status is ``pass`` without failures, else ``warn``
+    or ``fail`` by severity.
     """
     parts = []
     by_model: dict[str, list[Check]] = {}
@@ -92,39 +133,20 @@ def quality_report(spark: SparkSession, models: dict[str, DataFrame], checks) ->
         by_model.setdefault(check.model, []).append(check)
     for model, model_checks in by_model.items():
         df = models[model]
+        for ch in model_checks:
+            if ch.kind not in ("unique", "not_null", "accepted_values"):
+                raise ValueError(f"unknown check kind {ch.kind}")
+        uniques = [ch for ch in model_checks if ch.kind == "unique"]
         nulls = [ch for ch in model_checks if ch.kind == "not_null"]
-        if nulls:
-            agg = df.agg(*[_failure_count(df, ch).alias(f"c{i}") for i, ch in enumerate(nulls)])
-            rows = F.array(
-                *[
-                    F.struct(
-                        F.lit(ch.column).alias("column_name"),
-                        F.lit(ch.kind).alias("check_name"),
-                        F.lit(ch.severity).alias("severity"),
-                        F.col(f"c{i}").cast("bigint").alias("failures"),
-                    )
-                    for i, ch in enumerate(nulls)
-                ]
-            )
-            parts.append(agg.select(F.lit(model).alias("model"), F.inline(rows)))
+        if uniques or nulls:
+            parts.append(_model_pass(df, model, uniques[0] if uniques else None, nulls))
+        for ch in uniques[1:]:
+            failing = check_unique(df, ch.column)
+            parts.append(failing.agg(F.count(F.lit(1)).alias("f")).select(F.inline(F.array(_report_row(model, ch, F.col("f"))))))
         for ch in model_checks:
-            if ch.kind == "unique":
-                failing = check_unique(df, ch.column)
-            elif ch.kind == "accepted_values":
+            if ch.kind == "accepted_values":
                 failing = check_accepted_values(df, ch.column, ch.values)
-            elif ch.kind == "not_null":
-                continue
-            else:
-                raise ValueError(f"unknown check kind {ch.kind}")
-            parts.append(
-                failing.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(model).alias("model"),
-                    F.lit(ch.column).alias("column_name"),
-                    F.lit(ch.kind).alias("check_name"),
-                    F.lit(ch.severity).alias("severity"),
-                    F.col("failures").cast("bigint").alias("failures"),
-                )
-            )
+                parts.append(failing.agg(F.count(F.lit(1)).alias("f")).select(F.inline(F.array(_report_row(model, ch, F.col("f"))))))
     if not parts:
         return spark.createDataFrame([], REPORT_SCHEMA)
     report = parts[0]
