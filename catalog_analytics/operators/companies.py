@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 TOP_PUBLISHERS_PER_GENRE = 3
 
 
-def publisher_release_span(publisher_rows: DataFrame) -> DataFrame:
-    """Per publisher name: first and last release year, distinct games, active years."""
-    return publisher_rows.groupBy("publisher_name").agg(
+def release_span(company_rows: DataFrame, name: str) -> DataFrame:
+    """Per company name: first and last release year, distinct games, active years."""
+    return company_rows.groupBy(name).agg(
         F.min("release_year").alias("first_year"),
         F.max("release_year").alias("last_year"),
         F.count_distinct("appid").alias("total_games"),
@@ -25,6 +25,14 @@ def publisher_release_span(publisher_rows: DataFrame) -> DataFrame:
     )
 
 
+def publisher_release_span(publisher_rows: DataFrame) -> DataFrame:
+    return release_span(publisher_rows, "publisher_name")
+
+
+def developer_release_span(developer_rows: DataFrame) -> DataFrame:
+    return release_span(developer_rows, "developer_name")
+
+
 def new_publishers_per_year(publisher_rows: DataFrame) -> DataFrame:
     """Per year: how many publisher names have their earliest release then."""
     debut = publisher_rows.groupBy("publisher_name").agg(F.min("release_year").alias("release_year"))

@@ -7,12 +7,13 @@ only games with at least one publisher and one developer become nodes. Paths
 through such a game exist exactly when the pairwise edges would connect the
 same companies, so the components are the same.
 
-Components are found by min-label propagation: every node starts with its own
-id and repeatedly takes the smallest label among itself and its neighbours
-until no label changes. Each round is one join and one grouped ``min``
-(partially aggregated, so a hub node is spread over many tasks), and each
-round's labels are checkpointed to the session's checkpoint folder, which cuts
-the lineage and lets a lost executor recompute only the last round.
+Components are found by min-label propagation with pointer jumping: every
+node starts with its own id, takes the smallest label among itself and its
+neighbours, then the label of that label, until no label changes. Each round
+is two joins and one grouped ``min`` (partially aggregated, so a hub node is
+spread over many tasks), and each round's labels are checkpointed to the
+session's checkpoint folder, which cuts the lineage and lets a lost executor
+recompute only the last round.
 """
 
 from __future__ import annotations
@@ -31,7 +32,11 @@ def _node(kind: int, col: str) -> F.Column:
 def connected_labels(edges: DataFrame) -> DataFrame:
     """``(node, label)`` with label = smallest node id of the node's component.
 
-    ``edges`` holds undirected edges as columns ``a`` and ``b``.
+    ``edges`` holds undirected edges as columns ``a`` and ``b``. Each round
+    first takes the smallest label among a node's neighbours, then jumps to
+    the label of that label (a node of the same component, never larger), so
+    labels travel along paths in doubling steps and the rounds grow with the
+    logarithm of the component diameter rather than with the diameter.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
@@ -39,11 +44,15 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     labels = labels.checkpoint()
     while True:
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
+        spread = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        updated = spread.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
         )
         updated = updated.checkpoint()
-        if not updated.where(F.col("changed")).limit(1).collect():
+        if not updated.where(F.col("label") < F.col("old")).limit(1).collect():
             return updated.select("node", "label")
         labels = updated.select("node", "label")
 

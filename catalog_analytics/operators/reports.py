@@ -72,6 +72,18 @@ def top_publishers(publisher_stats: DataFrame, n: int = 10) -> DataFrame:
     return _top(publisher_stats, n, "publisher_name")
 
 
+def top_developers(developer_stats: DataFrame, n: int = 10) -> DataFrame:
+    """The n developers with the most distinct games, all mart columns, best first."""
+    return _top(developer_stats, n, "developer_name")
+
+
+def top_categories_free_paid(category_distribution: DataFrame, n: int = 15) -> DataFrame:
+    """The n store features on the most games, with their free and paid counts."""
+    return _top(category_distribution, n, "category_name").select(
+        "category_name", "total_games", "free_games", "paid_games"
+    )
+
+
 def catalog_growth(releases: DataFrame, start: int = 2012, end: int = 2024) -> DataFrame:
     """Growth from ``start`` to ``end``: of yearly releases and of the cumulative catalog."""
     year = F.col("release_year")
@@ -137,17 +149,25 @@ def most_free_genre(genre_distribution: DataFrame, min_games: int = 1) -> DataFr
     )
 
 
-def genre_year_rank(genre_trends: DataFrame) -> DataFrame:
-    """Genres ranked within each year by joined rows; ties share a rank, the next skips."""
+def year_rank(trends: DataFrame, name: str) -> DataFrame:
+    """Lookup names ranked within each year by joined rows; ties share a rank, the next skips."""
     w = Window.partitionBy("release_year").orderBy(F.desc("total_games"))
-    return genre_trends.select(
+    return trends.select(
         "release_year",
-        "genre_description",
+        name,
         "total_games",
         F.rank().over(w).cast("bigint").alias("year_rank"),
     )
 
 
+def genre_year_rank(genre_trends: DataFrame) -> DataFrame:
+    return year_rank(genre_trends, "genre_description")
+
+
+def category_year_rank(category_trends: DataFrame) -> DataFrame:
+    return year_rank(category_trends, "category_name")
+
+
 def releases_yoy_growth(releases: DataFrame) -> DataFrame:
     """Per year: releases, the previous calendar year's releases and the change in percent."""
     prev = releases.select(

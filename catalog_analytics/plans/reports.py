@@ -64,6 +64,24 @@ def top_publishers(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return reports.top_publishers(_publisher_stats(StagedCatalog(spark, catalog_dir)))
 
 
+def top_developers(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.top_developers(marts.company_stats(StagedCatalog(spark, catalog_dir).developer_rows, "developer_name"))
+
+
+def top_categories_free_paid(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = StagedCatalog(spark, catalog_dir)
+    return reports.top_categories_free_paid(marts.lookup_distribution(c.category_rows, "category_name"))
+
+
+def category_year_rank(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = StagedCatalog(spark, catalog_dir)
+    return reports.category_year_rank(marts.category_trends(c.apps, c.category_links, c.categories))
+
+
+def developer_release_span(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return companies.developer_release_span(StagedCatalog(spark, catalog_dir).developer_rows)
+
+
 def catalog_growth(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return reports.catalog_growth(_releases(StagedCatalog(spark, catalog_dir)))
 
@@ -195,6 +213,41 @@ TOP_PUBLISHERS_SQL = CATALOG_MODELS_SQL + """
 SELECT * FROM mart_publisher_stats ORDER BY total_games DESC, publisher_name ASC LIMIT 10
 """
 
+TOP_DEVELOPERS_SQL = CATALOG_MODELS_SQL + """
+, mart_developer_stats AS (
+    SELECT developer_name,
+           count(DISTINCT appid) AS total_games,
+           count(*) FILTER (WHERE is_free) AS free_games,
+           count(*) FILTER (WHERE NOT is_free) AS paid_games,
+           round(CAST(count(*) FILTER (WHERE is_free) AS DOUBLE) * 1000 / count(*)) / 10 AS free_games_pct,
+           round(avg(CASE WHEN mat_currency = 'USD' AND mat_final_price > 0 AND mat_final_price <= 20000
+                          THEN mat_final_price END)) / 100 AS avg_price_usd,
+           round(avg(mat_discount_percent * 10)) / 10 AS avg_discount_pct
+    FROM join_developers GROUP BY developer_name HAVING count(DISTINCT appid) >= 10)
+SELECT * FROM mart_developer_stats ORDER BY total_games DESC, developer_name ASC LIMIT 10
+"""
+
+TOP_CATEGORIES_FREE_PAID_SQL = CATALOG_MODELS_SQL + """
+SELECT category_name, count(*) AS total_games,
+       count(*) FILTER (WHERE is_free) AS free_games,
+       count(*) FILTER (WHERE NOT is_free) AS paid_games
+FROM join_categories GROUP BY category_name
+ORDER BY total_games DESC, category_name ASC LIMIT 15
+"""
+
+CATEGORY_YEAR_RANK_SQL = CATALOG_MODELS_SQL + """
+, trends AS (SELECT category_name, release_year, count(*) AS total_games FROM join_categories GROUP BY 1, 2)
+SELECT release_year, category_name, total_games,
+       CAST(rank() OVER (PARTITION BY release_year ORDER BY total_games DESC) AS BIGINT) AS year_rank
+FROM trends
+"""
+
+DEVELOPER_RELEASE_SPAN_SQL = CATALOG_MODELS_SQL + """
+SELECT developer_name, min(release_year) AS first_year, max(release_year) AS last_year,
+       count(DISTINCT appid) AS total_games, count(DISTINCT release_year) AS active_years
+FROM join_developers GROUP BY developer_name
+"""
+
 CATALOG_GROWTH_SQL = CATALOG_MODELS_SQL + """
 SELECT round(CAST(max(total_games) FILTER (WHERE release_year = 2024) AS DOUBLE) * 10
              / nullif(max(total_games) FILTER (WHERE release_year = 2012), 0)) / 10 AS annual_ratio,

@@ -37,6 +37,10 @@ JOBS = [
     (reports.top_genres_free_paid, reports.TOP_GENRES_FREE_PAID_SQL),
     (reports.top_genres_growth, reports.TOP_GENRES_GROWTH_SQL),
     (reports.top_publishers, reports.TOP_PUBLISHERS_SQL),
+    (reports.top_developers, reports.TOP_DEVELOPERS_SQL),
+    (reports.top_categories_free_paid, reports.TOP_CATEGORIES_FREE_PAID_SQL),
+    (reports.category_year_rank, reports.CATEGORY_YEAR_RANK_SQL),
+    (reports.developer_release_span, reports.DEVELOPER_RELEASE_SPAN_SQL),
     (reports.catalog_growth, reports.CATALOG_GROWTH_SQL),
     (reports.dominant_genre, reports.DOMINANT_GENRE_SQL),
     (reports.genre_year_rank, reports.GENRE_YEAR_RANK_SQL),
@@ -59,7 +63,13 @@ JOBS = [
     (checks.quality_report, checks.QUALITY_REPORT_SQL),
 ]
 
-ORDERED = {reports.releases_timeline, reports.top_genres_free_paid, reports.top_publishers}
+ORDERED = {
+    reports.releases_timeline,
+    reports.top_genres_free_paid,
+    reports.top_publishers,
+    reports.top_developers,
+    reports.top_categories_free_paid,
+}
 
 
 @pytest.mark.parametrize("catalog", ["sf0.01", "odd"])
