@@ -1,5 +1,7 @@
 """A small edge-case catalog whose marts can be worked out by hand.
 
+All listings, genres and publishers here are made up for the tests.
+
 The listings cover the window's first and last days, a half-cent mean, free
 listings without prices, the price cap, a non-USD price, a NULL free flag,
 lower-case currency, and rows that staging must drop. Genre and publisher ids

@@ -40,6 +40,8 @@ def brute_components(pub_links, dev_links):
 
 
 def test_small_graph_with_chains_orphans_and_lonely_publishers(spark):
+    # Made-up links: a chain through two games, orphan ids -1 and 0, a NULL
+    # listing, and publishers whose games have no developer.
     pubs = [(1, 10), (2, 10), (2, 11), (3, 12), (4, 13), (5, -1), (None, 14), (6, 15), (6, 16)]
     devs = [(1, 100), (2, 101), (3, 101), (5, 0), (7, 102), (6, None)]
     df = studio_components(
