@@ -42,3 +42,11 @@ def test_declared_checks_are_the_project_suite():
     kinds = [c.kind for c in quality.DECLARED_CHECKS]
     assert len(kinds) == 25
     assert (kinds.count("unique"), kinds.count("not_null"), kinds.count("accepted_values")) == (5, 19, 1)
+
+
+def test_failure_counts_of_each_kind(spark):
+    values = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "v BIGINT")
+    types = spark.createDataFrame([("game",), ("dlc",), ("dlc",), (None,)], "t STRING")
+    checks = [quality.Check("v", "v", "unique"), quality.Check("v", "v", "not_null"), quality.Check("t", "t", "accepted_values", ("game",), "warn")]
+    rows = {(r.model, r.check_name): (r.failures, r.status) for r in quality.quality_report(spark, {"v": values, "t": types}, checks).collect()}
+    assert rows == {("v", "unique"): (1, "fail"), ("v", "not_null"): (2, "fail"), ("t", "accepted_values"): (1, "warn")}

@@ -101,3 +101,19 @@ def test_second_load_replaces_rows_and_schema(spark, tmp_path):
     assert lake.load_raw(spark, f"{tmp_path}/lake1", "t", store) == 3
     assert lake.load_raw(spark, f"{tmp_path}/lake2", "t", store) == 1
     assert [tuple(r) for r in spark.table("raw_t").collect()] == [(5, "x")]
+
+
+def test_documents_round_trip_through_csv(spark, medium_dir, tmp_path):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text", "lang")
+    (
+        docs.coalesce(1)
+        .write.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(f"{tmp_path}/docs")
+    )
+    back = csv_files.scan_csv(spark, f"{tmp_path}/docs").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text", "lang")
+    assert back.count() == docs.count()
+    assert back.exceptAll(docs).isEmpty() and docs.exceptAll(back).isEmpty()

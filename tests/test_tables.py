@@ -84,3 +84,12 @@ def test_partition_overwrite_touches_only_given_years(spark, tmp_path):
     store.overwrite_partitions(spark.createDataFrame([(2004, 20)], "release_year BIGINT, v BIGINT"), "y", "release_year")
     assert sorted(tuple(r) for r in store.read("y").collect()) == [(2003, 1), (2004, 20), (2005, 3)]
     assert {p: os.path.getmtime(p) for p in glob.glob(f"{path}/release_year=2003/*.parquet")} == before
+
+
+def test_partitioned_years_outside_the_window_and_null_read_back(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    df = spark.createDataFrame([("a", 2002), ("b", 2003), ("c", 2025), ("d", 2026), ("e", None)], "g STRING, release_year BIGINT")
+    assert store.write(df, "years", partition_by="release_year") == 5
+    back = store.read("years")
+    assert back.schema.simpleString() == "struct<g:string,release_year:bigint>"
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
