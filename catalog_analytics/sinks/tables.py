@@ -1,11 +1,13 @@
 """Publishing models as named views and atomically replaced Parquet tables.
 
-A table is stored as immutable versions under ``<root>/<name>/<version>/``.
+A table is stored as immutable versions under ``<root>/tables/<name>/<version>/``.
 A rebuild writes a complete new version and only then points the table's name
 at it, so a rebuild that fails part-way leaves the name reading the previous
-version in full. The name is a session view whose SQL text reads the version
-folder, restoring the column order and types of the DataFrame that was
-written; filters on a partition column still prune folders through the view.
+version in full. The name is a session view over the current version with the
+written DataFrame's column order and types; filters on a partition column
+still prune folders through it. Every newly published version also appends one
+small record under ``<root>/pointers/<name>/``, so a later run (a restarted
+stream, another job) reopens the current version from storage.
 
 Views over other tables or views are stored as SQL text, so they re-read
 their sources every time they are queried and always show current contents.
@@ -63,7 +65,7 @@ class TableStore:
 
     def new_version_path(self, name: str) -> str:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{name}/{version}"
+        return f"{self.root}/tables/{name}/{version}"
 
     def _pointer_dir(self, name: str) -> str:
         return f"{self.root}/pointers/{name}"
