@@ -186,26 +186,15 @@ def read_typed_csv(spark: SparkSession, path: str, multi_line: bool = True, toke
 
 
 def inferred_types(spark: SparkSession, table: str, path: str, multi_line: bool = True) -> DataFrame:
-    """Per column of one export: position, chosen type and NULL count."""
-    text = null_tokens(scan_csv(spark, path, multi_line))
-    flags = type_flags(text)
-    structs = []
-    for i, c in enumerate(text.columns):
-        kind = (
-            F.when(F.col(f"v{i}") == 0, F.lit("DOUBLE"))
-            .when(F.col(f"b{i}"), F.lit("BOOLEAN"))
-            .when(F.col(f"i{i}"), F.lit("BIGINT"))
-            .when(F.col(f"d{i}"), F.lit("DOUBLE"))
-            .otherwise(F.lit("STRING"))
-        )
-        structs.append(
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.lit(i + 1).cast("bigint").alias("ordinal"),
-                kind.alias("data_type"),
-                F.col(f"n{i}").cast("bigint").alias("n_null"),
-            )
-        )
-    return flags.select(F.inline(F.array(*structs)))
+    """Per column of one export: position, chosen type and NULL count.
 
+    One aggregation pass yields a single row of flags (bounded by the number
+    of columns), from which the types are chosen.
+    """
+    text = null_tokens(scan_csv(spark, path, multi_line))
+    flags = type_flags(text).collect()[0]
+    rows = [
+        (table, column, ordinal, kind.upper(), n_null)
+        for ordinal, (column, kind, n_null) in enumerate(choose_types(text.columns, flags), start=1)
+    ]
+    return spark.createDataFrame(rows, "table_name STRING, column_name STRING, ordinal BIGINT, data_type STRING, n_null BIGINT")
