@@ -10,8 +10,9 @@ changes, so each micro-batch is merged into a stored table with
 ``foreachBatch``: the table is partitioned by a hash bucket of ``appid``, and
 a batch rewrites only the buckets it touches. The merge keeps, per appid, the
 row that the batch job ``latest_rows`` would choose over everything seen so
-far, so a micro-batch replayed after a failure changes nothing. Marts are then
-rebuilt from the stored table.
+far, so a micro-batch replayed after a failure changes nothing. Each merge
+reports the listings whose current row changed, which ``streaming.marts``
+turns into additive updates of the marts.
 """
 
 from __future__ import annotations
@@ -67,21 +68,32 @@ class CurrentListings:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("appid"), F.lit(self.buckets))
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of fetches; only the hash buckets it touches are rewritten."""
-        winners = latest_rows(batch.select(*self.columns)).withColumn(BUCKET, self._bucket())
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Merge one batch of fetches and return the listings whose current row changed.
+
+        Only the hash buckets the batch touches are rewritten. The result has
+        one row per changed listing with structs ``old`` (NULL for a new
+        listing) and ``new``; a batch merged a second time returns no rows.
+        """
+        winners = latest_rows(batch.select(*self.columns))
         if self.store.current_path(self.name) is None:
-            self.store.write(winners, self.name, partition_by=BUCKET)
-            return
-        touched = winners.select(BUCKET).distinct()
+            self.store.write(winners.withColumn(BUCKET, self._bucket()), self.name, partition_by=BUCKET)
+            return winners.select(F.lit(None).cast(self.schema).alias("old"), F.struct(*self.columns).alias("new"))
+        touched = winners.select(self._bucket().alias(BUCKET)).distinct()
         # ``touched`` holds at most one row per bucket.
-        current = self.store.read(self.name).join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = latest_rows(current.select(*self.columns).unionByName(winners.select(*self.columns))).withColumn(
-            BUCKET, self._bucket()
+        # The rows of the touched buckets are read by this merge and then
+        # replaced; keep a copy in the checkpoint folder, from which both the
+        # rewritten buckets and the reported changes are derived.
+        current = (
+            self.store.read(self.name).join(F.broadcast(touched), BUCKET, "left_semi").select(*self.columns).checkpoint()
         )
-        # The rewritten buckets are read by this very merge; cut the lineage
-        # through the checkpoint folder before replacing them.
-        self.store.overwrite_partitions(merged.checkpoint(), self.name, BUCKET)
+        merged = latest_rows(current.unionByName(winners)).withColumn(BUCKET, self._bucket())
+        self.store.overwrite_partitions(merged, self.name, BUCKET)
+        ids = winners.select("appid").distinct()
+        old = current.join(ids, "appid", "left_semi").select("appid", F.struct(*self.columns).alias("old"))
+        new = merged.join(ids, "appid", "left_semi").select("appid", F.struct(*self.columns).alias("new"))
+        changes = old.join(new, "appid", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+        return changes.select("old", "new")
 
     def rows(self) -> DataFrame:
         return self.store.read(self.name).select(*self.columns)
@@ -91,15 +103,15 @@ def maintain_current(
     stream: DataFrame,
     current: CurrentListings,
     checkpoint: str,
-    on_update: Callable[[DataFrame], None] | None = None,
+    on_change: Callable[[DataFrame], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each micro-batch into ``current``, then call ``on_update`` with the current rows."""
+    """Merge each micro-batch into ``current``, then pass the changed listings to ``on_change``."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        current.merge(batch)
-        if on_update is not None:
-            on_update(current.rows())
+        changes = current.merge(batch)
+        if on_change is not None:
+            on_change(changes)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")

@@ -53,17 +53,19 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
 def test_current_listings_equal_latest_over_everything_seen(spark, tmp_path):
     landing, ckpt = f"{tmp_path}/landing", f"{tmp_path}/ckpt"
     store = TableStore(spark, f"{tmp_path}/warehouse")
-    seen_counts = []
+    changed = []
     current = listings.CurrentListings(spark, store, schema_of(spark), buckets=4)
     for i, rows in enumerate(BATCHES):
         deliver(spark, rows, landing, i)
         query = listings.maintain_current(
-            listings.listing_stream(spark, landing, schema_of(spark)), current, ckpt, lambda df: seen_counts.append(df.count())
+            listings.listing_stream(spark, landing, schema_of(spark)), current, ckpt, lambda df: changed.append(df.count())
         )
         query.awaitTermination()
     everything = spark.createDataFrame([r for rows in BATCHES for r in rows], SCHEMA)
     assert sorted(current.rows().collect(), key=repr) == sorted(latest_rows(everything).collect(), key=repr)
-    assert seen_counts[-1] == 3
+    # Batch 3 only brings an older fetch of listing 1, which changes nothing.
+    assert changed == [2, 2, 1, 2]
+    assert current.merge(spark.createDataFrame(BATCHES[-1], SCHEMA)).count() == 0
     reopened = listings.CurrentListings(spark, TableStore(spark, f"{tmp_path}/warehouse"), schema_of(spark), buckets=4)
     assert sorted(reopened.rows().collect(), key=repr) == sorted(current.rows().collect(), key=repr)
 
