@@ -107,3 +107,45 @@ def test_hourly_counts_drop_fetches_beyond_the_lateness_limit(spark, tmp_path):
         changes.store_window_counts(counts, store, "w", ckpt).awaitTermination()
     got = {r.window_start: r.n_fetches for r in store.read("w").collect()}
     assert got == {T0 + dt.timedelta(days=5): 4}
+
+
+APP_SCHEMA = (
+    "appid BIGINT, name STRING, type STRING, is_free BOOLEAN, release_date STRING, metacritic_score DOUBLE, "
+    "mat_initial_price DOUBLE, mat_final_price DOUBLE, mat_discount_percent DOUBLE, mat_currency STRING, "
+    "mat_achievement_count DOUBLE, updated_at TIMESTAMP"
+)
+
+
+def app(appid, t, type_="game", free=False, date="2020-05-01", score=None, price=999.0, currency="USD"):
+    return (appid, f"App {appid}", type_, free, date, score, price, price, 0.0, currency, None, T0 + dt.timedelta(hours=t))
+
+
+# Made-up fetches: listing 1 changes price, score and year; listing 2 turns
+# into a DLC (leaves staging); listing 3 loses its price; listing 4 is late.
+FETCH_BATCHES = [
+    [app(1, 0, score=80.0), app(2, 0, free=True, price=None), app(3, 0, date="2019-01-01", price=1999.0)],
+    [app(1, 5, score=90.0, price=1499.0, date="2021-02-02"), app(2, 5, type_="dlc"), app(4, 1, date="2019-3-7")],
+    [app(3, 9, date="2019-01-01", price=None, currency=None), app(4, 0, price=5.0), app(1, 5, score=90.0, price=1499.0, date="2021-02-02")],
+]
+
+
+def test_incremental_marts_equal_a_rebuild_over_latest_fetches(spark, tmp_path):
+    from catalog_analytics.operators import marts, staging
+    from catalog_analytics.streaming import marts as stream_marts
+
+    links = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 2), (4, 2), (4, 2)], "appid BIGINT, genre_id BIGINT")
+    genres = spark.createDataFrame([(1, "Action"), (2, "Indie")], "genre_id BIGINT, genre_description STRING")
+    store = TableStore(spark, str(tmp_path))
+    schema = spark.createDataFrame([], APP_SCHEMA).schema
+    current = listings.CurrentListings(spark, store, schema, buckets=2)
+    yearly, trends = stream_marts.releases_mart(store), stream_marts.genre_trends_mart(store, links, genres)
+    seen = []
+    for rows in FETCH_BATCHES:
+        seen += rows
+        changes = current.merge(spark.createDataFrame(rows, APP_SCHEMA))
+        yearly.apply(changes)
+        trends.apply(changes)
+        apps = staging.stg_applications(latest_rows(spark.createDataFrame(seen, APP_SCHEMA)))
+        assert sorted(yearly.read().collect(), key=repr) == sorted(marts.mart_releases_over_time(apps).collect(), key=repr)
+        rebuilt = marts.mart_genre_trends(apps, links, genres)
+        assert sorted(trends.read().collect(), key=repr) == sorted(rebuilt.collect(), key=repr)
