@@ -66,12 +66,10 @@ def studio_components(publisher_links: DataFrame, developer_links: DataFrame) ->
         "appid", "developer_id"
     ).distinct()
     bridged = pubs.select("appid").distinct().join(devs.select("appid").distinct(), "appid")
-    edges = (
-        pubs.join(bridged, "appid", "left_semi").select(_node(GAME, "appid").alias("a"), _node(PUBLISHER, "publisher_id").alias("b"))
-        .unionByName(
-            devs.join(bridged, "appid", "left_semi").select(_node(GAME, "appid").alias("a"), _node(DEVELOPER, "developer_id").alias("b"))
-        )
-    )
+    game = _node(GAME, "appid").alias("a")
+    publisher_edges = pubs.join(bridged, "appid", "left_semi").select(game, _node(PUBLISHER, "publisher_id").alias("b"))
+    developer_edges = devs.join(bridged, "appid", "left_semi").select(game, _node(DEVELOPER, "developer_id").alias("b"))
+    edges = publisher_edges.unionByName(developer_edges)
     labels = connected_labels(edges)
     kind = F.pmod(F.col("node"), F.lit(4))
     company_id = (F.col("node") - kind) / 4

@@ -28,12 +28,12 @@ def genres_per_game(apps: DataFrame, genre_rows: DataFrame) -> DataFrame:
 def _set_pairs(tag_set: str):
     """All (a, b) with a < b from a sorted array of distinct strings."""
     s = F.col(tag_set)
-    return F.flatten(
-        F.transform(
-            s,
-            lambda a, i: F.transform(F.slice(s, i + 2, F.greatest(F.size(s) - i - 1, F.lit(0))), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-        )
-    )
+
+    def pairs_from(a, i):
+        later = F.slice(s, i + 2, F.greatest(F.size(s) - i - 1, F.lit(0)))
+        return F.transform(later, lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    return F.flatten(F.transform(s, pairs_from))
 
 
 def genre_pairs(genre_rows: DataFrame) -> DataFrame:
@@ -51,5 +51,8 @@ def genre_pairs(genre_rows: DataFrame) -> DataFrame:
     joined = pairs.join(a, "genre_a").join(b, "genre_b")
     union = F.col("n_a") + F.col("n_b") - F.col("n_games")
     return joined.select(
-        "genre_a", "genre_b", F.col("n_games").cast("bigint").alias("n_games"), rounded_ratio(F.col("n_games"), union, 4).alias("jaccard")
+        "genre_a",
+        "genre_b",
+        F.col("n_games").cast("bigint").alias("n_games"),
+        rounded_ratio(F.col("n_games"), union, 4).alias("jaccard"),
     )

@@ -57,7 +57,14 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 class CurrentListings:
     """The newest fetch per listing, stored in ``store`` under ``name``."""
 
-    def __init__(self, spark: SparkSession, store: TableStore, schema: StructType, name: str = "current_listings", buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: TableStore,
+        schema: StructType,
+        name: str = "current_listings",
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark = spark
         self.store = store
         self.name = name
