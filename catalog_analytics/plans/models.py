@@ -86,6 +86,7 @@ def build_models(spark: SparkSession, store: TableStore) -> DataFrame:
 
 
 def published_models(spark: SparkSession) -> dict[str, DataFrame]:
+    """The published staging views and marts, by model name."""
     return {name: spark.table(name) for name in (*STAGING_VIEWS, *MART_LAYOUT)}
 
 

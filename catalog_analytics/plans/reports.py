@@ -32,138 +32,170 @@ def _publisher_stats(c: StagedCatalog) -> DataFrame:
 
 
 def free_share(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Catalog-wide share of free games from summed yearly counts."""
     return reports.free_share(_releases(StagedCatalog(spark, catalog_dir)))
 
 
 def record_year(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The year with the most releases (earliest on a tie)."""
     return reports.record_year(_releases(StagedCatalog(spark, catalog_dir)))
 
 
 def overall_price(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Catalog-wide mean guarded USD price and how many rows it covers."""
     return reports.overall_price(StagedCatalog(spark, catalog_dir).apps)
 
 
 def most_free_genre(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The genre with the highest free share."""
     return reports.most_free_genre(_genre_distribution(StagedCatalog(spark, catalog_dir)))
 
 
 def releases_timeline(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Releases per year with the dashboard's milestone labels."""
     return reports.releases_timeline(_releases(StagedCatalog(spark, catalog_dir)))
 
 
 def top_genres_free_paid(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The fifteen largest genres with free and paid counts."""
     return reports.top_genres_free_paid(_genre_distribution(StagedCatalog(spark, catalog_dir)))
 
 
 def top_genres_growth(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Yearly rows of the ten largest genres with their share of each year's links."""
     c = StagedCatalog(spark, catalog_dir)
     return reports.top_genres_growth(_genre_distribution(c), _genre_trends(c))
 
 
 def top_publishers(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The ten publishers with the most distinct games."""
     return reports.top_publishers(_publisher_stats(StagedCatalog(spark, catalog_dir)))
 
 
 def top_developers(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The ten developers with the most distinct games."""
     return reports.top_developers(marts.company_stats(StagedCatalog(spark, catalog_dir).developer_rows, "developer_name"))
 
 
 def top_categories_free_paid(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The fifteen store features on the most games, with free and paid counts."""
     c = StagedCatalog(spark, catalog_dir)
     return reports.top_categories_free_paid(marts.lookup_distribution(c.category_rows, "category_name"))
 
 
 def category_year_rank(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Store features ranked within each release year."""
     c = StagedCatalog(spark, catalog_dir)
     return reports.category_year_rank(marts.category_trends(c.apps, c.category_links, c.categories))
 
 
 def developer_release_span(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per developer: first and last release year, distinct games, active years."""
     return companies.developer_release_span(StagedCatalog(spark, catalog_dir).developer_rows)
 
 
 def catalog_growth(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """How many times yearly releases and the cumulative catalog grew from 2012 to 2024."""
     return reports.catalog_growth(_releases(StagedCatalog(spark, catalog_dir)))
 
 
 def dominant_genre(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The largest genre, the runner-up and the leader's size ratio."""
     return reports.dominant_genre(_genre_distribution(StagedCatalog(spark, catalog_dir)))
 
 
 def genre_year_rank(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Genres ranked within each release year by linked rows."""
     return reports.genre_year_rank(_genre_trends(StagedCatalog(spark, catalog_dir)))
 
 
 def releases_yoy_growth(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Year-over-year change in releases, against the previous calendar year only."""
     return reports.releases_yoy_growth(_releases(StagedCatalog(spark, catalog_dir)))
 
 
 def cumulative_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Running catalog size by release year."""
     return reports.cumulative_catalog(_releases(StagedCatalog(spark, catalog_dir)))
 
 
 def currency_mix(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per year and currency: games, priced games and games the USD guard admits."""
     return yearly.currency_mix(StagedCatalog(spark, catalog_dir).apps)
 
 
 def price_bands_by_year(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per year: guarded prices spread over fixed dollar bands."""
     return yearly.price_bands_by_year(StagedCatalog(spark, catalog_dir).apps)
 
 
 def discount_by_year(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per year: discounted games, their share and mean discount."""
     return yearly.discount_by_year(StagedCatalog(spark, catalog_dir).apps)
 
 
 def publisher_release_span(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per publisher: first and last release year, distinct games, active years."""
     return companies.publisher_release_span(StagedCatalog(spark, catalog_dir).publisher_rows)
 
 
 def new_publishers_per_year(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per year: publishers releasing their first game."""
     return companies.new_publishers_per_year(StagedCatalog(spark, catalog_dir).publisher_rows)
 
 
 def publisher_trends(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Yearly distinct and free games of each publisher the publisher mart keeps."""
     c = StagedCatalog(spark, catalog_dir)
     return companies.publisher_trends(c.publisher_rows, _publisher_stats(c))
 
 
 def top_publishers_by_genre(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """For each genre, the three publishers with the most distinct games in it."""
     c = StagedCatalog(spark, catalog_dir)
     return companies.top_publishers_by_genre(c.genre_rows, c.publisher_rows)
 
 
 def genres_per_game(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """How many games have each number of distinct genre names."""
     c = StagedCatalog(spark, catalog_dir)
     return tags.genres_per_game(c.apps, c.genre_rows)
 
 
 def genre_pairs(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Pairs of genres sharing games, with shared games and Jaccard overlap."""
     return tags.genre_pairs(StagedCatalog(spark, catalog_dir).genre_rows)
 
 
 def approx_publisher_games(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Publishers with an estimated ten or more distinct games, estimated at scale."""
     return approx.approx_publisher_games(StagedCatalog(spark, catalog_dir).publisher_rows)
 
 
 def approx_genre_reach(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per genre and year: estimated distinct games and exact linked rows."""
     return approx.approx_genre_reach(StagedCatalog(spark, catalog_dir).genre_rows)
 
 
 def approx_price_quantiles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per year: approximate median and 90th-percentile guarded price."""
     return approx.approx_price_quantiles(StagedCatalog(spark, catalog_dir).apps)
 
 
 def column_profile(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per raw listing column: rows, exact NULLs and estimated distinct values."""
     return approx.column_profile(StagedCatalog(spark, catalog_dir).raw("applications"))
 
 
 def studio_components(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Publishers and developers grouped into networks connected through shared games."""
     checkpoint_root(spark)
     c = StagedCatalog(spark, catalog_dir)
     return graph.studio_components(c.raw("application_publishers"), c.raw("application_developers"))
 
 
 def applications_latest(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """One row per listing: its newest fetch."""
     return latest_rows(StagedCatalog(spark, catalog_dir).raw("applications"))
 
 
