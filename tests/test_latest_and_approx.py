@@ -85,3 +85,11 @@ def test_price_quantiles_are_near_exact_ranks(spark, medium_dir):
             slack = max(1, math.ceil(0.01 * len(values)))
             window = values[max(0, exact - 1 - slack) : exact + slack]
             assert got in window
+
+
+def test_profile_of_empty_and_all_null_columns_is_exactly_zero(spark):
+    df = spark.createDataFrame([(None, True, "a"), (None, False, "a"), (None, None, "A")], "x DOUBLE, flag BOOLEAN, t STRING")
+    prof = {r.column_name: (r.n_rows, r.n_nulls, r.approx_distinct) for r in approx.column_profile(df).collect()}
+    assert prof == {"x": (3, 3, 0), "flag": (3, 1, 2), "t": (3, 0, 2)}
+    empty = {r.column_name: (r.n_rows, r.approx_distinct) for r in approx.column_profile(df.limit(0)).collect()}
+    assert empty == {"x": (0, 0), "flag": (0, 0), "t": (0, 0)}
