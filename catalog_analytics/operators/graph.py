@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalog_analytics.session import checkpoint_root
+
 # Node ids: a kind tag in the low two bits keeps the three id spaces apart.
 PUBLISHER, DEVELOPER, GAME = 0, 1, 2
 
@@ -38,6 +40,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     labels travel along paths in doubling steps and the rounds grow with the
     logarithm of the component diameter rather than with the diameter.
     """
+    checkpoint_root(edges.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")

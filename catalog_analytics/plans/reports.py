@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from catalog_analytics.operators import approx, companies, graph, marts, reports, tags, yearly
 from catalog_analytics.operators.latest import latest_rows
 from catalog_analytics.plans.catalog import CATALOG_MODELS_SQL, StagedCatalog
-from catalog_analytics.session import checkpoint_root
 
 
 def _releases(c: StagedCatalog) -> DataFrame:
@@ -189,7 +188,6 @@ def column_profile(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def studio_components(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Publishers and developers grouped into networks connected through shared games."""
-    checkpoint_root(spark)
     c = StagedCatalog(spark, catalog_dir)
     return graph.studio_components(c.raw("application_publishers"), c.raw("application_developers"))
 
