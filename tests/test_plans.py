@@ -39,3 +39,22 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_dir):
 def test_no_cartesian_products_or_python_in_plans(spark, small_dir, job):
     plan = executed_plan(job(spark, small_dir))
     assert not any(op in plan for op in SLOW_OPERATORS)
+
+
+def test_only_bounded_sides_are_broadcast_by_hint(spark, small_dir):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        for job in (marts.genre_distribution, marts.publisher_stats, marts.developer_stats, reports.genre_pairs):
+            plan = executed_plan(job(spark, small_dir))
+            assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        growth = executed_plan(reports.top_genres_growth(spark, small_dir))
+        assert growth.count("BroadcastExchange") == 1
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
