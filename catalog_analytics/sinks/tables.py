@@ -52,7 +52,13 @@ def clustered(df: DataFrame, keys, partition_by: str | None = None, num_files: i
     return ranged.sortWithinPartitions(*order)
 
 
-POINTER_SCHEMA = "version STRING, path STRING, schema STRING"
+def _version_table(path: str) -> str:
+    """Catalog name of a bucketed version, derived from its folder."""
+    parts = path.rstrip("/").rsplit("/", 2)
+    return f"{parts[-2]}__v{parts[-1]}".replace("-", "_")
+
+
+POINTER_SCHEMA = "version STRING, path STRING, schema STRING, bucket_column STRING, buckets INT"
 
 
 class TableStore:
@@ -84,7 +90,8 @@ class TableStore:
             return
         if latest:
             row = latest[0]
-            self.publish(name, row["path"], StructType.fromJson(json.loads(row["schema"])), record=False)
+            bucket_by = (row["bucket_column"], row["buckets"]) if row["bucket_column"] else None
+            self.publish(name, row["path"], StructType.fromJson(json.loads(row["schema"])), record=False, bucket_by=bucket_by)
 
     def write(
         self,
@@ -93,13 +100,17 @@ class TableStore:
         partition_by: str | None = None,
         cluster_by=(),
         num_files: int | None = None,
+        bucket_by: tuple[str, int] | None = None,
     ) -> int:
         """Write ``df`` as a new version of table ``name``, publish it, return its rows.
 
         ``partition_by`` names one column stored as one folder per value;
         ``cluster_by`` range-partitions and sorts rows so that files hold
-        disjoint sorted key ranges. The row count is observed during the write
-        (above the layout step, so range sampling does not count rows twice).
+        disjoint sorted key ranges; ``bucket_by=(column, n)`` hash-buckets
+        rows into ``n`` sorted buckets, so that joins on that column between
+        tables with the same bucket count need no shuffle. The row count is
+        observed during the write (above the layout step, so range sampling
+        does not count rows twice).
         """
         path = self.new_version_path(name)
         out = clustered(df, cluster_by, partition_by, num_files) if cluster_by else df
@@ -107,8 +118,12 @@ class TableStore:
         writer = out.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.save(path)
-        self.publish(name, path, df.schema, partition_by)
+        if bucket_by:
+            column, n = bucket_by
+            writer.option("path", path).bucketBy(n, column).sortBy(column).saveAsTable(_version_table(path))
+        else:
+            writer.save(path)
+        self.publish(name, path, df.schema, partition_by, bucket_by=bucket_by)
         return int(seen.get["rows"])
 
     def append(self, df: DataFrame, name: str) -> str:
@@ -135,24 +150,44 @@ class TableStore:
         self.publish(name, path, df.schema, partition_by)
         return path
 
-    def publish(self, name: str, path: str, schema: StructType, partition_by: str | None = None, record: bool = True) -> None:
+    def publish(
+        self,
+        name: str,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        record: bool = True,
+        bucket_by: tuple[str, int] | None = None,
+    ) -> None:
         """Point ``name`` at a stored version, with ``schema``'s column order and types.
 
-        The version is registered as ``<name>__stored`` with the schema given
-        explicitly (so an empty version still reads, and a partition column
-        keeps its type), and ``name`` selects its columns in order.
+        The version is registered with its schema given explicitly (so an empty
+        version still reads, and a partition column keeps its type): as the
+        catalog table of a bucketed version, so that its bucketing is known to
+        the planner, or else as the view ``<name>__stored``. ``name`` then
+        selects its columns in order.
         """
-        stored = f"{name}__stored"
         ddl = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW {quote_name(stored)} ({ddl}) "
-            f"USING parquet OPTIONS (path {sql_string(path)})"
-        )
+        if bucket_by:
+            stored = _version_table(path)
+            column, n = bucket_by
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {quote_name(stored)} ({ddl}) USING parquet "
+                f"CLUSTERED BY ({quote_name(column)}) SORTED BY ({quote_name(column)}) INTO {int(n)} BUCKETS "
+                f"LOCATION {sql_string(path)}"
+            )
+        else:
+            stored = f"{name}__stored"
+            self.spark.sql(
+                f"CREATE OR REPLACE TEMPORARY VIEW {quote_name(stored)} ({ddl}) "
+                f"USING parquet OPTIONS (path {sql_string(path)})"
+            )
         cols = ", ".join(quote_name(f.name) for f in schema.fields)
         publish_view(self.spark, name, f"SELECT {cols} FROM {quote_name(stored)}")
         if record and self._current.get(name) != path:
             # One small record per published version; the newest one is current.
-            row = [(path.rsplit("/", 1)[-1], path, json.dumps(schema.jsonValue()))]
+            bucket_column, buckets = bucket_by if bucket_by else (None, None)
+            row = [(path.rsplit("/", 1)[-1], path, json.dumps(schema.jsonValue()), bucket_column, buckets)]
             self.spark.createDataFrame(row, POINTER_SCHEMA).coalesce(1).write.mode("append").json(self._pointer_dir(name))
         self._current[name] = path
 

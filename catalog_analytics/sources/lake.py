@@ -38,12 +38,20 @@ def read_raw(spark: SparkSession, lake: str, table: str) -> DataFrame:
     return spark.read.parquet(lake_path(lake, table))
 
 
-def load_raw(spark: SparkSession, lake: str, table: str, store: TableStore) -> int:
+def load_raw(spark: SparkSession, lake: str, table: str, store: TableStore, buckets: int | None = None) -> int:
     """Replace ``raw_<table>`` in full from its lake folder, taking the files' schema.
 
-    Returns the rows loaded, observed while copying.
+    Tables with an ``appid`` column (the listings and the four link tables)
+    are stored bucketed by it, with the same bucket count for all of them, so
+    the joins of staged links to staged listings read co-located buckets
+    instead of shuffling both sides. The count defaults to the session's
+    shuffle partitions. Returns the rows loaded, observed while copying.
     """
-    return store.write(read_raw(spark, lake, table), f"raw_{table}")
+    df = read_raw(spark, lake, table)
+    bucket_by = None
+    if "appid" in df.columns:
+        bucket_by = ("appid", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return store.write(df, f"raw_{table}", bucket_by=bucket_by)
 
 
 def ingest(

@@ -93,3 +93,33 @@ def test_partitioned_years_outside_the_window_and_null_read_back(spark, tmp_path
     back = store.read("years")
     assert back.schema.simpleString() == "struct<g:string,release_year:bigint>"
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_bucketed_raw_tables_join_without_shuffling_listings(spark, medium_dir, tmp_path):
+    from catalog_analytics.operators import marts, staging
+    from catalog_analytics.sources import lake
+
+    store = TableStore(spark, f"{tmp_path}/warehouse")
+    for t in ("applications", "application_genres", "genres"):
+        lake.write_raw(spark.read.parquet(f"{medium_dir}/{t}.parquet"), f"{tmp_path}/lake", t)
+        lake.load_raw(spark, f"{tmp_path}/lake", t, store, buckets=8)
+    apps = staging.stg_applications(store.read("raw_applications"))
+    links = staging.stg_application_genres(store.read("raw_application_genres"))
+    genres = staging.stg_genres(store.read("raw_genres"))
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = marts.mart_genre_distribution(apps, links, genres)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "hashpartitioning(appid" not in plan
+    reopened = TableStore(spark, f"{tmp_path}/warehouse")
+    assert reopened.read("raw_applications").count() == spark.read.parquet(f"{medium_dir}/applications.parquet").count()
