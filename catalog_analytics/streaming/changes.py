@@ -4,7 +4,9 @@ Price changes are defined on each listing's fetch history ordered by fetch
 time, not by arrival, so a late fetch can fall between two earlier ones and
 split their pair. Each micro-batch therefore adds its distinct fetches to a
 stored history (hash-bucketed by ``appid``) and recomputes the change pairs of
-the buckets it touched, replacing only those buckets' rows.
+the buckets it touched, replacing only those buckets' rows. Pairs are found
+within time slices of a listing's history and stitched across slices, so no
+task needs a whole history.
 
 Fetch counts per hour use Structured Streaming's own event-time machinery: a
 watermark on ``updated_at`` bounds how late a fetch may arrive, state for
@@ -24,21 +26,51 @@ from catalog_analytics.streaming.listings import BUCKET, DEFAULT_BUCKETS
 CHANGE_COLUMNS = ("appid", "old_price", "new_price", "old_at", "changed_at")
 
 
-def price_changes(history: DataFrame) -> DataFrame:
-    """Consecutive fetches of a listing whose final price differs (NULL vs a number differs)."""
-    distinct = history.select("appid", "updated_at", "mat_final_price").distinct()
-    order = Window.partitionBy("appid").orderBy(F.asc("updated_at"), F.asc_nulls_first("mat_final_price"))
-    paired = distinct.select(
+def _pairs(prev_price: F.Column, prev_at: F.Column) -> list:
+    return [
         "appid",
-        F.lag("mat_final_price").over(order).alias("old_price"),
+        prev_price.alias("old_price"),
         F.col("mat_final_price").alias("new_price"),
-        F.lag("updated_at").over(order).alias("old_at"),
+        prev_at.alias("old_at"),
         F.col("updated_at").alias("changed_at"),
-        F.row_number().over(order).alias("_pos"),
-    )
-    return paired.where((F.col("_pos") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price"))).select(
-        *CHANGE_COLUMNS
+    ]
+
+
+def price_changes(history: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Consecutive fetches of a listing whose final price differs (NULL vs a number differs).
+
+    Fetches are ordered by fetch time, then price (NULL first). A listing's
+    history is cut into slices of ``slice_seconds`` of fetch time: pairs
+    inside a slice come from a window over that slice only, and the pair
+    across two neighbouring slices from a window over one summary row per
+    slice (its first and last fetch). A listing fetched very often is thereby
+    spread over many tasks, and the per-listing window sees a number of rows
+    bounded by its time span divided by the slice length.
+    """
+    fetches = history.select("appid", "updated_at", "mat_final_price").distinct().withColumn(
+        "_slice", F.floor(F.unix_micros("updated_at") / F.lit(slice_seconds * 1_000_000))
     )
+    within = Window.partitionBy("appid", "_slice").orderBy(F.asc("updated_at"), F.asc_nulls_first("mat_final_price"))
+    inner = fetches.select(
+        "*",
+        F.lag("mat_final_price").over(within).alias("_prev_price"),
+        F.lag("updated_at").over(within).alias("_prev_at"),
+        F.row_number().over(within).alias("_pos"),
+    ).where(F.col("_pos") > 1)
+    inner = inner.select(*_pairs(F.col("_prev_price"), F.col("_prev_at")))
+
+    fetch = F.struct("updated_at", "mat_final_price")
+    slices = fetches.groupBy("appid", "_slice").agg(F.min(fetch).alias("first"), F.max(fetch).alias("last"))
+    across = Window.partitionBy("appid").orderBy("_slice")
+    stitched = slices.select(
+        "appid",
+        F.col("first.updated_at").alias("updated_at"),
+        F.col("first.mat_final_price").alias("mat_final_price"),
+        F.lag("last").over(across).alias("_prev"),
+    ).where(F.col("_prev").isNotNull())
+    boundary = stitched.select(*_pairs(F.col("_prev.mat_final_price"), F.col("_prev.updated_at")))
+    pairs = inner.unionByName(boundary)
+    return pairs.where(~F.col("old_price").eqNullSafe(F.col("new_price"))).select(*CHANGE_COLUMNS)
 
 
 class PriceChangeTracker:

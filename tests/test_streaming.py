@@ -149,3 +149,16 @@ def test_incremental_marts_equal_a_rebuild_over_latest_fetches(spark, tmp_path):
         assert sorted(yearly.read().collect(), key=repr) == sorted(marts.mart_releases_over_time(apps).collect(), key=repr)
         rebuilt = marts.mart_genre_trends(apps, links, genres)
         assert sorted(trends.read().collect(), key=repr) == sorted(rebuilt.collect(), key=repr)
+
+
+def test_price_changes_stitch_slices_of_one_busy_listing(spark):
+    # Made-up history of one listing over many slices, with repeats, equal
+    # fetch times, NULL prices and empty slices in between.
+    prices = [100.0, 100.0, None, None, 90.0, 90.0, 80.0, None, 80.0, 80.0, 70.0]
+    rows = [(1, "a", p, T0 + dt.timedelta(minutes=7 * i)) for i, p in enumerate(prices)]
+    rows += [(1, "a", 60.0, T0 + dt.timedelta(minutes=14)), (1, "a", 100.0, T0), (2, "b", 5.0, T0)]
+    rows += [(1, "a", 55.0, T0 + dt.timedelta(hours=9))]
+    got = sorted((tuple(r) for r in changes.price_changes(spark.createDataFrame(rows, SCHEMA), slice_seconds=600).collect()), key=repr)
+    assert got == brute_changes(rows)
+    one_slice = changes.price_changes(spark.createDataFrame(rows, SCHEMA), slice_seconds=10**7).collect()
+    assert sorted((tuple(r) for r in one_slice), key=repr) == got
