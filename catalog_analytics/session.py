@@ -22,17 +22,22 @@ def build_session(
     master: str = "local[*]",
     app_name: str = "catalog_analytics",
     shuffle_partitions: int = 8,
+    max_partition_bytes: str = "128m",
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the package's settings.
 
     On a cluster, pass the cluster's master and a shuffle partition count sized
     so that one partition of the largest link table fits an executor core's
-    memory (roughly input bytes / 128 MB).
+    memory (roughly shuffled bytes / 128 MB; adaptive execution then merges
+    partitions that turn out small). ``max_partition_bytes`` bounds the input
+    split a scan task reads; the raw tables' bucket count follows the shuffle
+    partition count at load time.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.sql.files.maxPartitionBytes"] = max_partition_bytes
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
