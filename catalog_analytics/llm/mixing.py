@@ -70,11 +70,12 @@ def fit_rates(posteriors: DataFrame, weights: list[float], repeats: bool = True)
     far, so none is stored.
 
     With ``repeats`` the mixture has as many tokens as the corpus. Without, no
-    rate exceeds 1, and the mixture is as large as the scarcest domain allows.
+    rate exceeds 1, and the mixture is as large as the scarcest domain allows;
+    that shrinks between steps, as the other domains' documents hold some of it.
     """
     size, shares, steps = len(weights), np.array(weights, float), []
     most = float("inf") if repeats else 1.0
-    wanted, error = None, np.inf
+    total, error = None, np.inf
     for _ in range(STEPS):
         rated = posteriors.withColumn("rate", _rate(steps, most))
         sums = [F.sum(F.col("rate") * F.col("tokens") * F.col("posteriors")[i]) for i in range(size)]
@@ -85,9 +86,9 @@ def fit_rates(posteriors: DataFrame, weights: list[float], repeats: bool = True)
         ]
         row = np.array([x or 0.0 for x in rated.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()])
         expected = row[:size]
-        if wanted is None:
+        if total is None or not repeats:
             total = expected.sum() if repeats else min(e / s for e, s in zip(expected, shares, strict=True) if s > 0)
-            wanted = total * shares
+        wanted = total * shares
         excess = expected - wanted
         before, error = error, np.abs(excess).max(initial=0)
         if min(error, abs(error - before)) <= TOLERANCE * wanted.sum():
