@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.llm.features import ngram_slots
 from catalog_analytics.llm.linear import LinearModel
-from catalog_analytics.llm.quality import fit_binary_model
+from catalog_analytics.llm.quality import fit_models
 from catalog_analytics.session import checkpoint_root
 
 #: Projected-gradient steps at most, and the share of all tokens by which a domain may miss its target.
@@ -22,12 +22,12 @@ TOLERANCE = 1e-4
 def fit_domains(labelled: DataFrame) -> dict[str, LinearModel]:
     """A classifier per domain from a table with columns ``text`` and ``domain``.
 
-    Rows without a domain are left out. Each model is trained on a bounded
-    sample, as in ``fit_binary_model``.
+    Rows without a domain are left out. All models are trained on one bounded
+    sample, as in ``fit_models``.
     """
-    rows = labelled.filter("domain is not null")
-    names = sorted(row["domain"] for row in rows.select("domain").distinct().collect())
-    return {name: fit_binary_model(rows.select("text", (F.col("domain") == name).cast("int").alias("label"))) for name in names}
+    rows = labelled.filter("domain is not null").select("text", F.col("domain").alias("label"))
+    names = sorted(row["label"] for row in rows.select("label").distinct().collect())
+    return fit_models(rows, names)
 
 
 def domain_posteriors(docs: DataFrame, models: Mapping[str, LinearModel], text_column: str = "text") -> DataFrame:

@@ -2,36 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
-from catalog_analytics.llm.features import ngram_slots
+from catalog_analytics.llm.features import SLOT_BITS, ngram_slots
 from catalog_analytics.llm.linear import LinearModel, train
 
-#: Labelled documents a model is fitted on, at most; those with the smallest text hashes.
+#: Labelled documents a model is fitted on, at most.
 TRAINING_DOCUMENTS = 8192
 #: Scores from here on count as good.
 ACCEPTED_FROM = 0.7
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _slots(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: np.unique(ngram_slots(text)))
+def training_sample(labelled: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of a table with ``text`` and ``label``, those with the smallest text hashes.
+
+    That is as good as random and the same in every run. A text repeated with
+    its label is taken once, so copies cannot fill the sample. Counting the rows
+    first, which reads no text, lets a filter leave out most others before the sort.
+    """
+    rows = labelled.filter("label is not null").select("text", "label", F.xxhash64("text").alias("hash"))
+    share = min(1.0, 2 * most / max(1, rows.count()))
+    near = rows.filter(F.pmod("hash", F.lit(1 << 30)) <= int(share * (1 << 30))).dropDuplicates(["hash", "label"])
+    return near.orderBy(F.pmod("hash", F.lit(1 << 30)), "hash", "label").limit(most).select("text", "label")
 
 
-def fit_binary_model(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LinearModel:
-    """Train on a table with columns ``text`` and ``label`` (0 or 1).
+def fit_models(labelled: DataFrame, classes: Sequence, most: int = TRAINING_DOCUMENTS) -> dict[object, LinearModel]:
+    """For each class a model that tells its texts from all others.
 
-    Takes ``most`` rows at most, in the order of their texts' hashes, which is
-    as good as random and the same in every run. Rows without a label are left
-    out. With no labelled row the model scores every text 0.5.
+    ``labelled`` has columns ``text`` and ``label``; rows without a label are
+    left out. Training takes a bounded sample (``training_sample``) in one
+    task, and only weights other than zero come back. With no labelled row
+    every text gets 0.5.
     """
-    sample = labelled.filter("label is not null").select("text", "label").orderBy(F.xxhash64("text"), "label").limit(most)
-    rows = sample.select(_slots("text").alias("slots"), "label").toPandas()
-    return train((np.array(slots, np.int32), int(label)) for slots, label in zip(rows["slots"], rows["label"], strict=True))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, labels = [], []
+        for batch in batches:
+            slots += [np.unique(ngram_slots(text.as_py())) for text in batch.column("text")]
+            labels += batch.column("label").to_pylist()
+        for place, name in enumerate(classes):
+            model = train([(found, int(label == name)) for found, label in zip(slots, labels, strict=True)])
+            used = np.flatnonzero(model.weights)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "model": np.full(len(used) + 1, place),
+                    "slot": np.append(used, -1),  # -1 holds the bias
+                    "weight": np.append(model.weights[used].astype(float), model.bias),
+                }
+            )
+
+    fitted = training_sample(labelled, most).coalesce(1).mapInArrow(fit, "model long, slot long, weight double").toArrow()
+    model, slot, weight = (fitted.column(name).to_numpy() for name in fitted.column_names)
+    models = {}
+    for place, name in enumerate(classes):
+        own = (model == place) & (slot >= 0)
+        weights = np.zeros(1 << SLOT_BITS, np.float32)
+        weights[slot[own]] = weight[own]
+        models[name] = LinearModel(weights, float(weight[(model == place) & (slot < 0)].sum()))
+    return models
+
+
+def fit_binary_model(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LinearModel:
+    """A model of the probability that ``label`` is 1 rather than 0; see ``fit_models``."""
+    return fit_models(labelled, [1], most)[1]
 
 
 def probability(text: Column, model: LinearModel) -> Column:
