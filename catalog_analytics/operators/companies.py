@@ -42,15 +42,16 @@ def new_publishers_per_year(publisher_rows: DataFrame) -> DataFrame:
 def publisher_trends(publisher_rows: DataFrame, publisher_stats: DataFrame) -> DataFrame:
     """Yearly distinct games and free games of each publisher kept by the publisher mart."""
     kept = publisher_stats.select("publisher_name")
-    rows = publisher_rows.join(kept, "publisher_name", "left_semi")
     # A game counts once per (name, year); it is free when any of its rows says so.
-    per_game = rows.groupBy("publisher_name", "release_year", "appid").agg(
+    per_game = publisher_rows.groupBy("publisher_name", "release_year", "appid").agg(
         F.bool_or(F.coalesce(F.col("is_free"), F.lit(False))).alias("free")
     )
-    return per_game.groupBy("publisher_name", "release_year").agg(
+    yearly = per_game.groupBy("publisher_name", "release_year").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if("free").alias("free_games"),
     )
+    # Joined last, when a large publisher is down to one row per year.
+    return yearly.join(kept, "publisher_name", "left_semi")
 
 
 def top_publishers_by_genre(

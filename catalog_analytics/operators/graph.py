@@ -7,13 +7,7 @@ only games with at least one publisher and one developer become nodes. Paths
 through such a game exist exactly when the pairwise edges would connect the
 same companies, so the components are the same.
 
-Components are found by min-label propagation with pointer jumping: every
-node starts with its own id, takes the smallest label among itself and its
-neighbours, then the label of that label, until no label changes. Each round
-is two joins and one grouped ``min`` (partially aggregated, so a hub node is
-spread over many tasks), and each round's labels are checkpointed to the
-session's checkpoint folder, which cuts the lineage and lets a lost executor
-recompute only the last round.
+Nodes are (kind, id) pairs, which keeps the three id spaces apart for ids of any size.
 """
 
 from __future__ import annotations
@@ -21,43 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_analytics.session import checkpoint_root
+from catalog_analytics.operators.components import connected_components
 
-# Node ids: a kind tag in the low two bits keeps the three id spaces apart.
 PUBLISHER, DEVELOPER, GAME = 0, 1, 2
 
 
 def _node(kind: int, col: str) -> F.Column:
-    return F.col(col) * 4 + kind
-
-
-def connected_labels(edges: DataFrame) -> DataFrame:
-    """``(node, label)`` with label = smallest node id of the node's component.
-
-    ``edges`` holds undirected edges as columns ``a`` and ``b``. Each round
-    first takes the smallest label among a node's neighbours, then jumps to
-    the label of that label (a node of the same component, never larger), so
-    labels travel along paths in doubling steps and the rounds grow with the
-    logarithm of the component diameter rather than with the diameter.
-    """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    while True:
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        spread = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        updated = spread.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
-        )
-        updated = updated.checkpoint()
-        if not updated.where(F.col("label") < F.col("old")).limit(1).collect():
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
+    return F.struct(F.lit(kind).alias("kind"), F.col(col).cast("bigint").alias("id"))
 
 
 def studio_components(publisher_links: DataFrame, developer_links: DataFrame) -> DataFrame:
@@ -69,23 +33,22 @@ def studio_components(publisher_links: DataFrame, developer_links: DataFrame) ->
         "appid", "developer_id"
     ).distinct()
     bridged = pubs.select("appid").distinct().join(devs.select("appid").distinct(), "appid")
-    game = _node(GAME, "appid").alias("a")
-    publisher_edges = pubs.join(bridged, "appid", "left_semi").select(game, _node(PUBLISHER, "publisher_id").alias("b"))
-    developer_edges = devs.join(bridged, "appid", "left_semi").select(game, _node(DEVELOPER, "developer_id").alias("b"))
+    game = _node(GAME, "appid").alias("src")
+    publisher_edges = pubs.join(bridged, "appid", "left_semi").select(game, _node(PUBLISHER, "publisher_id").alias("dst"))
+    developer_edges = devs.join(bridged, "appid", "left_semi").select(game, _node(DEVELOPER, "developer_id").alias("dst"))
     edges = publisher_edges.unionByName(developer_edges)
-    labels = connected_labels(edges)
-    kind = F.pmod(F.col("node"), F.lit(4))
-    company_id = (F.col("node") - kind) / 4
-    members = labels.where(kind != GAME).select(
-        "label",
-        F.when(kind == PUBLISHER, company_id.cast("bigint")).alias("publisher_id"),
-        F.when(kind == DEVELOPER, company_id.cast("bigint")).alias("developer_id"),
+    members = connected_components(edges).where(F.col("node.kind") != GAME).select(
+        F.col("component").alias("label"),
+        F.when(F.col("node.kind") == PUBLISHER, F.col("node.id")).alias("publisher_id"),
+        F.when(F.col("node.kind") == DEVELOPER, F.col("node.id")).alias("developer_id"),
     )
+    # Stored, so that both sides of the join below come straight from a shuffle
+    # and adaptive execution can split the component that holds most companies.
     sizes = members.groupBy("label").agg(
         F.min("publisher_id").alias("component_id"),
-        F.count_distinct("publisher_id").alias("n_publishers"),
-        F.count_distinct("developer_id").alias("n_developers"),
-    )
+        F.count("publisher_id").alias("n_publishers"),
+        F.count("developer_id").alias("n_developers"),
+    ).checkpoint()
     connected = members.where(F.col("publisher_id").isNotNull()).join(sizes, "label").select(
         "publisher_id", "component_id", "n_publishers", "n_developers"
     )

@@ -46,30 +46,21 @@ def orphan_links(links: DataFrame, key: str, targets: DataFrame, target_key: str
 def orphan_link_counts(links: DataFrame, name: str, apps: DataFrame, lookup: DataFrame, lookup_key: str) -> DataFrame:
     """Two rows for one link table: orphans on the listing side and on the lookup side.
 
-    The link table is read once: each row is tagged by a left join against the
-    distinct listing ids and the distinct lookup ids, and one aggregation
-    counts orphan rows and distinct orphan ids on both sides.
+    Links are counted per id before they are matched, so an id with very many
+    links is one row by then.
     """
-    app_ids = apps.select(F.col("appid").alias("_app")).where(F.col("_app").isNotNull()).distinct()
-    lookup_ids = lookup.select(F.col("id").alias("_lk")).where(F.col("_lk").isNotNull()).distinct()
-    tagged = (
-        links.select("appid", lookup_key)
-        .join(app_ids, F.col("appid") == F.col("_app"), "left")
-        .join(lookup_ids, F.col(lookup_key) == F.col("_lk"), "left")
-    )
-    app_orphan = F.col("appid").isNotNull() & F.col("_app").isNull()
-    lookup_orphan = F.col(lookup_key).isNotNull() & F.col("_lk").isNull()
-    counts = tagged.agg(
-        F.count_if(app_orphan).alias("a_rows"),
-        F.count_distinct(F.when(app_orphan, F.col("appid"))).alias("a_ids"),
-        F.count_if(lookup_orphan).alias("l_rows"),
-        F.count_distinct(F.when(lookup_orphan, F.col(lookup_key))).alias("l_ids"),
-    )
-    sides = F.array(
-        F.struct(F.lit("appid").alias("side"), F.col("a_rows").alias("n_orphans"), F.col("a_ids").alias("n_distinct")),
-        F.struct(F.lit("lookup").alias("side"), F.col("l_rows").alias("n_orphans"), F.col("l_ids").alias("n_distinct")),
-    )
-    return counts.select(F.lit(name).alias("link_table"), F.inline(sides))
+
+    def orphans(key: str, targets: DataFrame, target_key: str, side: str) -> DataFrame:
+        per_id = links.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        missing = orphan_links(per_id, key, targets, target_key)
+        return missing.agg(
+            F.lit(name).alias("link_table"),
+            F.lit(side).alias("side"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_orphans"),
+            F.count(F.lit(1)).alias("n_distinct"),
+        )
+
+    return orphans("appid", apps, "appid", "appid").unionByName(orphans(lookup_key, lookup, "id", "lookup"))
 
 
 @dataclass(frozen=True)

@@ -50,7 +50,7 @@ def top_genres_free_paid(genre_distribution: DataFrame, n: int = 15) -> DataFram
     )
 
 
-def top_genres_growth(genre_distribution: DataFrame, genre_trends: DataFrame, n: int = 10) -> DataFrame:
+def top_genres_growth(genre_trends: DataFrame, n: int = 10) -> DataFrame:
     """Yearly rows of the n all-time largest genres with their share of that year's links.
 
     Shares are taken over every genre of the year before the cut to the top n.
@@ -62,7 +62,8 @@ def top_genres_growth(genre_distribution: DataFrame, genre_trends: DataFrame, n:
         "total_games",
         rounded_pct(F.col("total_games"), year_total).alias("share_pct"),
     )
-    top = _top(genre_distribution, n, "genre_description").select("genre_description")
+    sizes = genre_trends.groupBy("genre_description").agg(F.sum("total_games").alias("total_games"))
+    top = _top(sizes, n, "genre_description").select("genre_description")
     # ``top`` holds at most n rows, a bound set by the caller.
     return shares.join(F.broadcast(top), "genre_description", "left_semi")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalog_analytics.operators import marts, quality
+from catalog_analytics.operators import quality
+from catalog_analytics.plans import models
 from catalog_analytics.plans.catalog import CATALOG_MODELS_SQL, StagedCatalog
 from catalog_analytics.sources.catalog import LINK_TABLES
 
@@ -38,24 +39,10 @@ def check_orphan_links(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return out
 
 
-def model_frames(c: StagedCatalog) -> dict[str, DataFrame]:
-    """The five staging models and four marts of a catalog, by model name."""
-    return {
-        "stg_applications": c.apps,
-        "stg_genres": c.genres,
-        "stg_application_genres": c.genre_links,
-        "stg_publishers": c.publishers,
-        "stg_application_publishers": c.publisher_links,
-        "mart_releases_over_time": marts.mart_releases_over_time(c.apps),
-        "mart_genre_distribution": marts.mart_genre_distribution(c.apps, c.genre_links, c.genres),
-        "mart_genre_trends": marts.mart_genre_trends(c.apps, c.genre_links, c.genres),
-        "mart_publisher_stats": marts.mart_publisher_stats(c.apps, c.publisher_links, c.publishers),
-    }
-
-
 def quality_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The 25 declared checks over the models of a catalog folder."""
-    return quality.quality_report(spark, model_frames(StagedCatalog(spark, catalog_dir)), quality.DECLARED_CHECKS)
+    """The 25 declared checks over the models of a catalog folder, built and published first."""
+    models.build_models_job(spark, catalog_dir)
+    return models.check_published(spark)
 
 
 CHECK_UNIQUE_SQL = """

@@ -73,10 +73,14 @@ def write_mart(store: TableStore, name: str, df: DataFrame) -> int:
 def build_models(spark: SparkSession, store: TableStore) -> DataFrame:
     """Publish the staging views, rebuild the four marts, and report row counts.
 
+    Raw tables that ``store`` holds, loaded now or by an earlier run, are opened first.
+
     A mart whose rebuild fails raises, and its name keeps reading the
     previous version. Row counts of views are counted through the views;
     those of marts are observed while they are written.
     """
+    for table in CATALOG_TABLES:
+        store.open(f"raw_{table}")
     report = []
     for view in publish_staging_views(spark):
         report.append((view, "view", spark.table(view).count()))

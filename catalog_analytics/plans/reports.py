@@ -62,8 +62,7 @@ def top_genres_free_paid(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def top_genres_growth(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Yearly rows of the ten largest genres with their share of each year's links."""
-    c = StagedCatalog(spark, catalog_dir)
-    return reports.top_genres_growth(_genre_distribution(c), _genre_trends(c))
+    return reports.top_genres_growth(_genre_trends(StagedCatalog(spark, catalog_dir)))
 
 
 def top_publishers(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -44,13 +44,23 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return store.read(name)
 
 
-def write_partitioned(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The genre-by-year mart stored one folder per release year, read back."""
+def releases_over_time(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The yearly releases mart, stored one folder per year and read back."""
+    return _stored(spark, "mart_releases_over_time", mart_jobs.releases_over_time(spark, catalog_dir))
+
+
+def genre_distribution(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The genre mart, stored sorted by name and read back."""
+    return _stored(spark, "mart_genre_distribution", mart_jobs.genre_distribution(spark, catalog_dir))
+
+
+def genre_trends(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The genre-by-year mart, stored one folder per year and read back."""
     return _stored(spark, "mart_genre_trends", mart_jobs.genre_trends(spark, catalog_dir))
 
 
-def write_clustered(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The publisher mart stored in files of disjoint sorted name ranges, read back."""
+def publisher_stats(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The publisher mart, stored in files of disjoint sorted name ranges and read back."""
     return _stored(spark, "mart_publisher_stats", mart_jobs.publisher_stats(spark, catalog_dir))
 
 
@@ -58,5 +68,3 @@ PARQUET_ROUNDTRIP_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS n_written, count(*) AS n_read, true AS same_rows FROM {t}"
     for t in CATALOG_TABLES
 )
-WRITE_PARTITIONED_SQL = mart_jobs.GENRE_TRENDS_SQL
-WRITE_CLUSTERED_SQL = mart_jobs.PUBLISHER_STATS_SQL

@@ -1,13 +1,14 @@
 """Publishing models as named views and atomically replaced Parquet tables.
 
-A table is stored as immutable versions under ``<root>/tables/<name>/<version>/``.
-A rebuild writes a complete new version and only then points the table's name
-at it, so a rebuild that fails part-way leaves the name reading the previous
-version in full. The name is a session view over the current version with the
-written DataFrame's column order and types; filters on a partition column
-still prune folders through it. Every newly published version also appends one
-small record under ``<root>/pointers/<name>/``, so a later run (a restarted
-stream, another job) reopens the current version from storage.
+Every write goes to a new folder ``<root>/tables/<name>/version=<id>/``, and only
+then does one small record under ``<root>/pointers/<name>/`` name the folders that
+make up the table. So a write that fails part-way leaves readers on the previous
+contents in full, also when it replaces only some partitions: the record then
+lists the untouched partitions of older versions beside the new ones. A later
+run (a restarted stream, another job) reopens the table from its newest record.
+``read`` always returns the store's own table. Its name is also a session view,
+with the written column order and types, for SQL over published models; when two
+stores publish one name in a session, the view shows the table opened last.
 
 Views over other tables or views are stored as SQL text, so they re-read
 their sources every time they are queried and always show current contents.
@@ -22,6 +23,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +57,31 @@ def clustered(df: DataFrame, keys, partition_by: str | None = None, num_files: i
 
 def _version_table(path: str) -> str:
     """Catalog name of a bucketed version, derived from its folder."""
-    parts = path.rstrip("/").rsplit("/", 2)
-    return f"{parts[-2]}__v{parts[-1]}".replace("-", "_")
+    name, version = path.rstrip("/").rsplit("/", 2)[1:]
+    return f"{name}__v{version.partition('=')[2]}".replace("-", "_")
 
 
-POINTER_SCHEMA = "version STRING, path STRING, schema STRING, bucket_column STRING, buckets INT"
+def _folders(df: DataFrame) -> list[str]:
+    """The folders that hold a stored table's files."""
+    return sorted({unquote(file.rpartition("/")[0]) for file in df.inputFiles()})
+
+
+POINTER_SCHEMA = (
+    "version STRING, path STRING, folders ARRAY<STRING>, schema STRING, partition_by STRING, "
+    "bucket_column STRING, buckets INT, note STRING"
+)
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a table's name stands for: its folders, layout and an optional note of the writer."""
+
+    path: str
+    schema: StructType
+    folders: tuple[str, ...]
+    partition_by: str | None = None
+    bucket_by: tuple[str, int] | None = None
+    note: str | None = None
 
 
 class TableStore:
@@ -67,20 +90,24 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, str] = {}
+        self._current: dict[str, tuple[Version, DataFrame]] = {}
 
     def new_version_path(self, name: str) -> str:
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/tables/{name}/{version}"
+        return f"{self.root}/tables/{name}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def _pointer_dir(self, name: str) -> str:
         return f"{self.root}/pointers/{name}"
 
-    def current_path(self, name: str) -> str | None:
-        """The version folder ``name`` reads, also when published by an earlier run."""
+    def current(self, name: str) -> Version | None:
+        """What ``name`` stands for, also when published by an earlier run."""
         if name not in self._current:
             self._reopen(name)
-        return self._current.get(name)
+        return self._current[name][0] if name in self._current else None
+
+    def current_path(self, name: str) -> str | None:
+        """The folder of the newest write to ``name``."""
+        version = self.current(name)
+        return version.path if version else None
 
     def _reopen(self, name: str) -> None:
         try:
@@ -88,10 +115,10 @@ class TableStore:
             latest = pointers.orderBy(F.desc("version")).limit(1).collect()
         except AnalysisException:
             return
-        if latest:
-            row = latest[0]
+        for row in latest:
             bucket_by = (row["bucket_column"], row["buckets"]) if row["bucket_column"] else None
-            self.publish(name, row["path"], StructType.fromJson(json.loads(row["schema"])), record=False, bucket_by=bucket_by)
+            schema = StructType.fromJson(json.loads(row["schema"]))
+            self._show(name, Version(row["path"], schema, tuple(row["folders"]), row["partition_by"], bucket_by, row["note"]))
 
     def write(
         self,
@@ -101,21 +128,31 @@ class TableStore:
         cluster_by=(),
         num_files: int | None = None,
         bucket_by: tuple[str, int] | None = None,
+        note: str | None = None,
     ) -> int:
         """Write ``df`` as a new version of table ``name``, publish it, return its rows.
 
         ``partition_by`` names one column stored as one folder per value;
         ``cluster_by`` range-partitions and sorts rows so that files hold
         disjoint sorted key ranges; ``bucket_by=(column, n)`` hash-buckets
-        rows into ``n`` sorted buckets, so that joins on that column between
-        tables with the same bucket count need no shuffle. The row count is
-        observed during the write (above the layout step, so range sampling
-        does not count rows twice).
+        rows into ``n`` sorted files, so that joins on that column between
+        tables with the same bucket count need no shuffle. ``note`` is stored
+        in the record that publishes the version. The row count is observed
+        during the write (above the layout step, so range sampling does not
+        count rows twice).
         """
         path = self.new_version_path(name)
         out = clustered(df, cluster_by, partition_by, num_files) if cluster_by else df
+        if bucket_by:
+            # Rows of a bucket meet in one task first, or every task would write a file per bucket.
+            out = out.repartition(bucket_by[1], bucket_by[0])
         seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = out.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode("errorifexists")
+        self._save(out.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_by, bucket_by)
+        self._publish(name, Version(path, df.schema, (path,), partition_by, bucket_by, note))
+        return int(seen.get["rows"])
+
+    def _save(self, df: DataFrame, path: str, partition_by: str | None, bucket_by: tuple[str, int] | None, mode: str = "errorifexists") -> None:
+        writer = df.write.format("parquet").mode(mode)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         if bucket_by:
@@ -123,75 +160,88 @@ class TableStore:
             writer.option("path", path).bucketBy(n, column).sortBy(column).saveAsTable(_version_table(path))
         else:
             writer.save(path)
-        self.publish(name, path, df.schema, partition_by, bucket_by=bucket_by)
-        return int(seen.get["rows"])
 
     def append(self, df: DataFrame, name: str) -> str:
-        """Add the rows of ``df`` to the current version of table ``name``.
+        """Add the rows of ``df`` to table ``name``; existing files are not rewritten.
 
-        New files join the version folder; existing files are not rewritten.
+        The rows form a new version folder beside the present ones. In a
+        bucketed table they join its folder, in further files of its buckets.
         """
-        path = self.current_path(name)
-        df.write.format("parquet").mode("append").save(path)
-        self.publish(name, path, df.schema)
+        version = self.current(name)
+        if version.bucket_by:
+            column, n = version.bucket_by
+            self._save(df.select(*version.schema.names).repartition(n, column), version.path, None, version.bucket_by, "append")
+            self.spark.catalog.refreshTable(_version_table(version.path))
+            self._show(name, version)
+            return version.path
+        path = self.new_version_path(name)
+        self._save(df, path, version.partition_by, None)
+        self._publish(name, replace(version, path=path, folders=(*version.folders, path)))
         return path
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str, cluster_by=()) -> str:
-        """Replace only the partitions of table ``name`` that ``df`` has rows for."""
-        path = self.current_path(name)
-        out = clustered(df, cluster_by, partition_by) if cluster_by else df
-        (
-            out.write.format("parquet")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .save(path)
-        )
-        self.publish(name, path, df.schema, partition_by)
-        return path
+        """Replace only the partitions of table ``name`` that ``df`` has rows for; a missing table is created.
 
-    def publish(
-        self,
-        name: str,
-        path: str,
-        schema: StructType,
-        partition_by: str | None = None,
-        record: bool = True,
-        bucket_by: tuple[str, int] | None = None,
-    ) -> None:
-        """Point ``name`` at a stored version, with ``schema``'s column order and types.
-
-        The version is registered with its schema given explicitly (so an empty
-        version still reads, and a partition column keeps its type): as the
-        catalog table of a bucketed version, so that its bucketing is known to
-        the planner, or else as the view ``<name>__stored``. ``name`` then
-        selects its columns in order.
+        The new partitions appear all at once, and the files of the others stay.
         """
-        ddl = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        if bucket_by:
-            stored = _version_table(path)
-            column, n = bucket_by
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {quote_name(stored)} ({ddl}) USING parquet "
-                f"CLUSTERED BY ({quote_name(column)}) SORTED BY ({quote_name(column)}) INTO {int(n)} BUCKETS "
-                f"LOCATION {sql_string(path)}"
-            )
-        else:
-            stored = f"{name}__stored"
-            self.spark.sql(
-                f"CREATE OR REPLACE TEMPORARY VIEW {quote_name(stored)} ({ddl}) "
-                f"USING parquet OPTIONS (path {sql_string(path)})"
-            )
-        cols = ", ".join(quote_name(f.name) for f in schema.fields)
-        publish_view(self.spark, name, f"SELECT {cols} FROM {quote_name(stored)}")
-        if record and self._current.get(name) != path:
-            # One small record per published version; the newest one is current.
-            bucket_column, buckets = bucket_by if bucket_by else (None, None)
-            row = [(path.rsplit("/", 1)[-1], path, json.dumps(schema.jsonValue()), bucket_column, buckets)]
-            self.spark.createDataFrame(row, POINTER_SCHEMA).coalesce(1).write.mode("append").json(self._pointer_dir(name))
-        self._current[name] = path
+        version = self.current(name)
+        if version is None:
+            self.write(df, name, partition_by, cluster_by)
+            return self.current_path(name)
+        path = self.new_version_path(name)
+        self._save(clustered(df, cluster_by, partition_by) if cluster_by else df, path, partition_by, None)
+        written = replace(version, path=path, folders=(path,), schema=df.schema)
+        fresh = _folders(self._frame(name, written))
+        values = {folder.rpartition("/")[2] for folder in fresh}
+        kept = [folder for folder in _folders(self.read(name)) if folder.rpartition("/")[2] not in values]
+        self._publish(name, replace(written, folders=(*kept, *fresh) or (path,)))
+        return path
+
+    def _frame(self, name: str, version: Version) -> DataFrame:
+        """The stored rows with the written column order and types, also when there are none."""
+        if not version.bucket_by:
+            reader = self.spark.read.schema(version.schema).option("basePath", f"{self.root}/tables/{name}")
+            return reader.parquet(*version.folders).select(*map(quote_name, version.schema.names))
+        # As a catalog table, its bucketing is known to the planner.
+        stored, (column, n) = _version_table(version.path), version.bucket_by
+        ddl = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in version.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {quote_name(stored)} ({ddl}) USING parquet "
+            f"CLUSTERED BY ({quote_name(column)}) SORTED BY ({quote_name(column)}) INTO {int(n)} BUCKETS "
+            f"LOCATION {sql_string(version.path)}"
+        )
+        return self.spark.table(quote_name(stored)).select(*map(quote_name, version.schema.names))
+
+    def _show(self, name: str, version: Version) -> None:
+        frame = self._frame(name, version)
+        frame.createOrReplaceTempView(quote_name(name))
+        self._current[name] = (version, frame)
+
+    def _publish(self, name: str, version: Version) -> None:
+        """Record ``version`` as the newest of ``name`` and show it."""
+        bucket_column, buckets = version.bucket_by or (None, None)
+        row = (
+            version.path.rpartition("=")[2],
+            version.path,
+            list(version.folders),
+            json.dumps(version.schema.jsonValue()),
+            version.partition_by,
+            bucket_column,
+            buckets,
+            version.note,
+        )
+        self.spark.createDataFrame([row], POINTER_SCHEMA).coalesce(1).write.mode("append").json(self._pointer_dir(name))
+        self._show(name, version)
+
+    def open(self, name: str) -> bool:
+        """Show this store's table as the session view ``name``; false when there is none."""
+        version = self.current(name)
+        if version is not None:
+            self._show(name, version)
+        return version is not None
 
     def read(self, name: str) -> DataFrame:
-        if name not in self._current:
-            self._reopen(name)
-        return self.spark.table(quote_name(name))
+        """The table of this store, whatever the session view of that name shows."""
+        if self.current(name) is None:
+            raise LookupError(f"no table {name} under {self.root}")
+        return self._current[name][1]

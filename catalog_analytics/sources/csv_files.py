@@ -38,7 +38,7 @@ MISSING_TOKENS = (
 
 # Value shapes that decide a column's type, tried in this order.
 BOOLEAN_SHAPE = "^(True|False|true|false|TRUE|FALSE)$"
-INTEGER_SHAPE = "^[+-]?[0-9]{1,18}$"
+INTEGER_SHAPE = "^[+-]?[0-9]+$"
 DECIMAL_SHAPE = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -97,6 +97,7 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True, permissive
         .option("escape", '"')
         .option("quote", '"')
         .option("inferSchema", "false")
+        .option("columnPruning", "false")  # every field is parsed, so every record's field count is checked
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE" if permissive else "FAILFAST")
@@ -123,16 +124,20 @@ def _all_match(c: Column, shape: str) -> Column:
 
 
 def type_flags(df: DataFrame) -> DataFrame:
-    """One row of per-column flags: NULL count and whether all values fit each shape."""
+    """One row of per-column flags: NULL count and whether all values fit each type.
+
+    A whole number beyond 64 bits fits neither BIGINT nor DOUBLE, which would round it.
+    """
     aggs = []
     for i, c in enumerate(df.columns):
         col = F.col(c)
+        whole, fits = col.rlike(INTEGER_SHAPE), col.try_cast("bigint").isNotNull()
         aggs += [
             F.count_if(col.isNull()).alias(f"n{i}"),
             F.count(col).alias(f"v{i}"),
             _all_match(col, BOOLEAN_SHAPE).alias(f"b{i}"),
-            _all_match(col, INTEGER_SHAPE).alias(f"i{i}"),
-            _all_match(col, DECIMAL_SHAPE).alias(f"d{i}"),
+            F.coalesce(F.bool_and(col.isNull() | (whole & fits)), F.lit(True)).alias(f"i{i}"),
+            F.coalesce(F.bool_and(col.isNull() | (col.rlike(DECIMAL_SHAPE) & (~whole | fits))), F.lit(True)).alias(f"d{i}"),
         ]
     return df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
 

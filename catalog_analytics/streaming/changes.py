@@ -87,17 +87,16 @@ class PriceChangeTracker:
 
     def merge(self, batch: DataFrame) -> None:
         fetched = batch.select("appid", "updated_at", "mat_final_price").distinct().withColumn(BUCKET, self._bucket())
-        if self.store.current_path("fetch_history") is None:
-            self.store.write(fetched, "fetch_history", partition_by=BUCKET)
-            self.store.write(price_changes(fetched).withColumn(BUCKET, self._bucket()), "price_changes", partition_by=BUCKET)
-            return
-        touched = fetched.select(BUCKET).distinct()
-        # ``touched`` holds at most one row per bucket.
-        old = self.store.read("fetch_history").join(F.broadcast(touched), BUCKET, "left_semi")
-        history = old.unionByName(fetched).distinct().checkpoint()
+        history = fetched
+        if self.store.current("fetch_history") is not None:
+            # ``touched`` holds at most one row per bucket.
+            touched = fetched.select(BUCKET).distinct()
+            old = self.store.read("fetch_history").join(F.broadcast(touched), BUCKET, "left_semi")
+            history = old.unionByName(fetched).distinct()
+        history = history.checkpoint()
         self.store.overwrite_partitions(history, "fetch_history", BUCKET)
-        changes = price_changes(history).withColumn(BUCKET, self._bucket())
-        self.store.overwrite_partitions(changes, "price_changes", BUCKET)
+        # A batch replayed after a stop between the two writes finds its fetches stored and adds their changes.
+        self.store.overwrite_partitions(price_changes(history).withColumn(BUCKET, self._bucket()), "price_changes", BUCKET)
 
     def changes(self) -> DataFrame:
         return self.store.read("price_changes").select(*CHANGE_COLUMNS)
@@ -113,8 +112,16 @@ def track_price_changes(stream: DataFrame, tracker: PriceChangeTracker, checkpoi
     )
 
 
-def hourly_fetch_counts(stream: DataFrame, lateness: str = "1 day", window: str = "1 hour") -> DataFrame:
-    """Fetches per event-time window; fetches later than ``lateness`` behind the newest are dropped."""
+#: How far an export's fetch times may lie behind the newest one: exports span about two months.
+EXPORT_LATENESS = "60 days"
+
+
+def hourly_fetch_counts(stream: DataFrame, lateness: str = EXPORT_LATENESS, window: str = "1 hour") -> DataFrame:
+    """Fetches per event-time window; fetches later than ``lateness`` behind the newest are dropped.
+
+    State is one row per window within the lateness, so a generous limit costs
+    little. ``dropped_fetches`` tells how many rows a run dropped.
+    """
     return (
         stream.withWatermark("updated_at", lateness)
         .groupBy(F.window("updated_at", window).alias("w"))
@@ -123,6 +130,11 @@ def hourly_fetch_counts(stream: DataFrame, lateness: str = "1 day", window: str
     )
 
 
+def dropped_fetches(query: StreamingQuery) -> int:
+    """Partial counts (rows grouped by window within a task) that the recent batches dropped as too late."""
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
+
+
 def store_window_counts(counts: DataFrame, store: TableStore, name: str, checkpoint: str) -> StreamingQuery:
     """Keep a table of current window counts: each batch's updated windows replace their old rows."""
 

@@ -10,9 +10,12 @@ changes, so each micro-batch is merged into a stored table with
 ``foreachBatch``: the table is partitioned by a hash bucket of ``appid``, and
 a batch rewrites only the buckets it touches. The merge keeps, per appid, the
 row that the batch job ``latest_rows`` would choose over everything seen so
-far, so a micro-batch replayed after a failure changes nothing. Each merge
-reports the listings whose current row changed, which ``streaming.marts``
-turns into additive updates of the marts.
+far. Each merge reports the listings whose current row changed, which
+``streaming.marts`` turns into additive updates of the marts.
+
+A mart is updated before the listings are, and records the batch in the same
+write. So after a stop at any point the replayed batch reports the same changes
+again, and the marts that already hold them skip it.
 """
 
 from __future__ import annotations
@@ -77,32 +80,33 @@ class CurrentListings:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("appid"), F.lit(self.buckets))
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge one batch of fetches and return the listings whose current row changed.
+    def prepare(self, batch: DataFrame) -> tuple[DataFrame, Callable[[], object]]:
+        """The listings that one batch of fetches changes, and a function that stores them.
 
-        Only the hash buckets the batch touches are rewritten. The result has
-        one row per changed listing with structs ``old`` (NULL for a new
-        listing) and ``new``; a batch merged a second time returns no rows.
+        There is one row per changed listing with structs ``old`` (NULL for a
+        new listing) and ``new``. Only the hash buckets the batch touches are
+        read and rewritten.
         """
         winners = latest_rows(batch.select(*self.columns))
-        if self.store.current_path(self.name) is None:
-            self.store.write(winners.withColumn(BUCKET, self._bucket()), self.name, partition_by=BUCKET)
-            return winners.select(F.lit(None).cast(self.schema).alias("old"), F.struct(*self.columns).alias("new"))
-        touched = winners.select(self._bucket().alias(BUCKET)).distinct()
+        if self.store.current(self.name) is None:
+            new = winners.select(F.lit(None).cast(self.schema).alias("old"), F.struct(*self.columns).alias("new"))
+            return new, lambda: self.store.write(winners.withColumn(BUCKET, self._bucket()), self.name, partition_by=BUCKET)
         # ``touched`` holds at most one row per bucket.
-        # The rows of the touched buckets are read by this merge and then
-        # replaced; keep a copy in the checkpoint folder, from which both the
-        # rewritten buckets and the reported changes are derived.
-        current = (
-            self.store.read(self.name).join(F.broadcast(touched), BUCKET, "left_semi").select(*self.columns).checkpoint()
-        )
+        touched = winners.select(self._bucket().alias(BUCKET)).distinct()
+        current = self.store.read(self.name).join(F.broadcast(touched), BUCKET, "left_semi").select(*self.columns)
+        current = current.checkpoint()
         merged = latest_rows(current.unionByName(winners)).withColumn(BUCKET, self._bucket())
-        self.store.overwrite_partitions(merged, self.name, BUCKET)
         ids = winners.select("appid").distinct()
         old = current.join(ids, "appid", "left_semi").select("appid", F.struct(*self.columns).alias("old"))
         new = merged.join(ids, "appid", "left_semi").select("appid", F.struct(*self.columns).alias("new"))
         changes = old.join(new, "appid", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
-        return changes.select("old", "new")
+        return changes.select("old", "new"), lambda: self.store.overwrite_partitions(merged, self.name, BUCKET)
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Store one batch of fetches and return what it changed; merged a second time, nothing."""
+        changes, store = self.prepare(batch)
+        store()
+        return changes
 
     def rows(self) -> DataFrame:
         return self.store.read(self.name).select(*self.columns)
@@ -112,15 +116,21 @@ def maintain_current(
     stream: DataFrame,
     current: CurrentListings,
     checkpoint: str,
-    on_change: Callable[[DataFrame], None] | None = None,
+    on_change: Callable[[DataFrame, tuple[str, int]], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each micro-batch into ``current``, then pass the changed listings to ``on_change``."""
+    """Pass the listings each micro-batch changes to ``on_change``, then merge it into ``current``.
+
+    ``on_change`` also gets the batch's key, the checkpoint folder and batch
+    number. It may see a batch again after a stop, and should skip a key it has
+    stored (as ``IncrementalMart.apply`` does).
+    """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        changes = current.merge(batch)
+        changes, store = current.prepare(batch)
         if on_change is not None:
-            on_change(changes)
+            on_change(changes, (checkpoint, epoch_id))
+        store()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")

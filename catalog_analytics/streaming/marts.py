@@ -13,6 +13,7 @@ as they would from a rebuild.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -64,18 +65,28 @@ class IncrementalMart:
         self.rows_of = rows_of
         self.finish = finish
 
-    def apply(self, changes: DataFrame) -> None:
-        """Fold one micro-batch of changed listings into the stored sums."""
+    def apply(self, changes: DataFrame, batch: tuple[str, int] | None = None) -> None:
+        """Fold one micro-batch of changed listings into the stored sums.
+
+        ``batch`` names the stream and the batch's number. It is stored with the
+        sums, and a batch they already hold is skipped.
+        """
+        sums_name = f"{self.name}__sums"
+        stored = self.store.current(sums_name)
+        note = stored.note if stored else None
+        if batch and note:
+            stream, number = json.loads(note)
+            if stream == batch[0] and batch[1] <= number:
+                return
         # The changes are read twice (retracted and added rows); keep them
         # for the length of this update. They hold one row per changed listing.
         changes = changes.persist()
         try:
             delta = _delta_sums(self.rows_of(_signed(changes)), self.keys)
-            sums_name = f"{self.name}__sums"
-            if self.store.current_path(sums_name) is not None:
+            if stored:
                 delta = self.store.read(sums_name).unionByName(delta)
             sums = delta.groupBy(*self.keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SUM_COLUMNS])
-            self.store.write(sums.where(F.col("n_rows") != 0), sums_name)
+            self.store.write(sums.where(F.col("n_rows") != 0), sums_name, note=json.dumps(batch) if batch else note)
         finally:
             changes.unpersist()
 

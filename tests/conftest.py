@@ -8,10 +8,7 @@ import pytest
 
 from catalog_analytics.session import build_session
 
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd catalogs."""
-    return os.environ["TEST_DATA_DIR"]
+from oracle import data_root
 
 
 @pytest.fixture(scope="session")

@@ -60,3 +60,13 @@ def test_catalog_components_match_union_find(spark, medium_dir):
     got = {r.publisher_id: (r.component_id, r.n_publishers, r.n_developers) for r in df.collect()}
     assert df.count() == len(got)
     assert got == brute_components(pubs, devs)
+
+
+def test_large_ids_stay_exact(spark):
+    big = 1 << 62
+    pubs, devs = [(1, big + 1), (2, big + 2), (3, big + 3)], [(1, 5), (2, 5), (3, big + 1)]
+    df = studio_components(
+        spark.createDataFrame(pubs, "appid BIGINT, publisher_id BIGINT"),
+        spark.createDataFrame(devs, "appid BIGINT, developer_id BIGINT"),
+    )
+    assert sorted(map(tuple, df.collect())) == [(big + 1, big + 1, 2, 1), (big + 2, big + 1, 2, 1), (big + 3, big + 3, 1, 1)]

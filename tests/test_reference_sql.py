@@ -11,8 +11,7 @@ import pytest
 
 from catalog_analytics.plans import checks, marts, reports
 
-from conftest import data_root
-from oracle import assert_matches_sql
+from oracle import assert_matches_sql, data_root
 
 JOBS = [
     (marts.stg_applications, marts.STG_APPLICATIONS_SQL),

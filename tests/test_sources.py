@@ -117,3 +117,20 @@ def test_documents_round_trip_through_csv(spark, medium_dir, tmp_path):
     back = csv_files.scan_csv(spark, f"{tmp_path}/docs").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text", "lang")
     assert back.count() == docs.count()
     assert back.exceptAll(docs).isEmpty() and docs.exceptAll(back).isEmpty()
+
+
+def test_long_integers_are_never_rounded(spark, tmp_path):
+    path = write(
+        f"{tmp_path}/ids.csv",
+        "id,longer,mixed\n1234567890123456789,1,1.5\n1234567890123456788,12345678901234567890,12345678901234567890\n",
+    )
+    typed, types, _ = csv_files.read_typed_csv(spark, path)
+    assert [kind for _, kind, _ in types] == ["bigint", "string", "string"]
+    assert sorted(r.id for r in typed.collect()) == [1234567890123456788, 1234567890123456789]
+
+
+@pytest.mark.parametrize("body", ["a,b,c\n1,2,3\n4,5\n", "a,b,c\n1,2,3\n4,5,6,7\n"])
+def test_field_counts_are_checked_whichever_columns_are_read(spark, tmp_path, body):
+    df = csv_files.scan_csv(spark, write(f"{tmp_path}/short.csv", body), multi_line=False)
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        df.select("a").collect()

@@ -58,7 +58,7 @@ def test_current_listings_equal_latest_over_everything_seen(spark, tmp_path):
     for i, rows in enumerate(BATCHES):
         deliver(spark, rows, landing, i)
         query = listings.maintain_current(
-            listings.listing_stream(spark, landing, schema_of(spark)), current, ckpt, lambda df: changed.append(df.count())
+            listings.listing_stream(spark, landing, schema_of(spark)), current, ckpt, lambda df, batch: changed.append(df.count())
         )
         query.awaitTermination()
     everything = spark.createDataFrame([r for rows in BATCHES for r in rows], SCHEMA)
@@ -162,3 +162,66 @@ def test_price_changes_stitch_slices_of_one_busy_listing(spark):
     assert got == brute_changes(rows)
     one_slice = changes.price_changes(spark.createDataFrame(rows, SCHEMA), slice_seconds=10**7).collect()
     assert sorted((tuple(r) for r in one_slice), key=repr) == got
+
+
+def test_marts_survive_a_stop_after_any_write(spark, tmp_path, monkeypatch):
+    from catalog_analytics.operators import marts, staging
+    from catalog_analytics.streaming import marts as stream_marts
+
+    schema = spark.createDataFrame([], APP_SCHEMA).schema
+    seen, writes = [], [0]
+    publish = TableStore._publish
+
+    def stopping(self, name, version):
+        publish(self, name, version)
+        writes[0] += 1
+        if writes[0] in stops:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(TableStore, "_publish", stopping)
+    # Each batch publishes the mart, then the listings; with these stops every write is the last of some attempt.
+    stops = {1, 2, 4, 5, 7, 8}
+    for number, rows in enumerate(FETCH_BATCHES):
+        seen += rows
+        for _attempt in range(3):
+            store = TableStore(spark, str(tmp_path))  # as a restarted process
+            current = listings.CurrentListings(spark, store, schema, buckets=2)
+            try:
+                changes, keep = current.prepare(spark.createDataFrame(rows, APP_SCHEMA))
+                stream_marts.releases_mart(store).apply(changes, ("stream", number))
+                keep()
+                break
+            except KeyboardInterrupt:
+                continue
+        apps = staging.stg_applications(latest_rows(spark.createDataFrame(seen, APP_SCHEMA)))
+        mart = stream_marts.releases_mart(TableStore(spark, str(tmp_path))).read()
+        assert sorted(mart.collect(), key=repr) == sorted(marts.mart_releases_over_time(apps).collect(), key=repr)
+
+
+def test_price_tracker_goes_on_after_a_stop_between_its_first_writes(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    first = spark.createDataFrame(BATCHES[0] + BATCHES[1], SCHEMA)
+    with monkeypatch.context() as patched:
+        patched.setattr(changes, "price_changes", lambda history: 1 / 0)
+        try:
+            changes.PriceChangeTracker(spark, store, buckets=4).merge(first)
+        except ZeroDivisionError:
+            pass
+    assert store.current("fetch_history") and not store.current("price_changes")
+    tracker = changes.PriceChangeTracker(spark, TableStore(spark, str(tmp_path)), buckets=4)
+    tracker.merge(first)
+    assert sorted((tuple(r) for r in tracker.changes().collect()), key=repr) == brute_changes(BATCHES[0] + BATCHES[1])
+
+
+def test_hourly_counts_keep_all_fetches_of_an_export_in_any_order(spark, tmp_path):
+    rows = [(i, "a", 1.0, T0 + dt.timedelta(hours=(i * 37) % 1300)) for i in range(60)]
+    for files in (1, 4):
+        landing = f"{tmp_path}/landing-{files}"
+        for i in range(4):
+            deliver(spark, rows[i::4], landing, i)
+        store = TableStore(spark, f"{tmp_path}/warehouse-{files}")
+        counts = changes.hourly_fetch_counts(listings.listing_stream(spark, landing, schema_of(spark), files))
+        query = changes.store_window_counts(counts, store, "w", f"{tmp_path}/ckpt-{files}")
+        query.awaitTermination()
+        assert changes.dropped_fetches(query) == 0
+        assert sum(r.n_fetches for r in store.read("w").collect()) == len(rows)

@@ -123,3 +123,58 @@ def test_bucketed_raw_tables_join_without_shuffling_listings(spark, medium_dir,
     assert "SortMergeJoin" in plan and "hashpartitioning(appid" not in plan
     reopened = TableStore(spark, f"{tmp_path}/warehouse")
     assert reopened.read("raw_applications").count() == spark.read.parquet(f"{medium_dir}/applications.parquet").count()
+
+
+def test_each_store_reads_its_own_table(spark, tmp_path):
+    small, large = TableStore(spark, f"{tmp_path}/a"), TableStore(spark, f"{tmp_path}/b")
+    small.write(spark.range(3), "shared_name")
+    large.write(spark.range(7), "shared_name")
+    assert (small.read("shared_name").count(), large.read("shared_name").count()) == (3, 7)
+    assert small.open("shared_name") and spark.table("shared_name").count() == 3
+    with pytest.raises(LookupError):
+        small.read("never_written")
+
+
+def test_appends_keep_buckets_and_a_bucket_is_one_file(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write(spark.range(0, 1000, 1, 20), "b", bucket_by=("id", 4))
+    assert len(glob.glob(f"{store.current_path('b')}/*.parquet")) == 4
+    store.append(spark.range(1000, 1500, 1, 5), "b")
+    for reader in (store, TableStore(spark.newSession(), str(tmp_path))):
+        assert reader.read("b").groupBy("id").count().filter("count = 1").count() == 1500
+
+
+def test_a_failed_partition_overwrite_changes_nothing(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write(spark.createDataFrame([(1, 1), (2, 2)], "p INT, v INT"), "parts", partition_by="p")
+    rows = spark.range(2).select((F.col("id") + 1).cast("int").alias("p"), F.when(F.col("id") == 1, F.raise_error(F.lit("stop"))).otherwise(9).cast("int").alias("v"))
+    with pytest.raises(Exception, match="stop"):
+        store.overwrite_partitions(rows, "parts", "p")
+    for reader in (store, TableStore(spark, str(tmp_path))):
+        assert sorted(map(tuple, reader.read("parts").collect())) == [(1, 1), (2, 2)]
+    store.append(spark.createDataFrame([(2, 3), (3, 4)], "p INT, v INT"), "parts")
+    store.overwrite_partitions(spark.createDataFrame([(2, 5)], "p INT, v INT"), "parts", "p")
+    assert sorted(map(tuple, TableStore(spark, str(tmp_path)).read("parts").collect())) == [(1, 1), (2, 5), (3, 4)]
+
+
+def test_models_are_built_in_a_later_session_than_the_ingest(spark, small_dir, tmp_path):
+    from catalog_analytics.plans import models
+    from catalog_analytics.sources.catalog import CATALOG_TABLES
+
+    store = TableStore(spark, str(tmp_path))
+    for table in CATALOG_TABLES:
+        store.write(spark.read.parquet(f"{small_dir}/{table}.parquet"), f"raw_{table}")
+    later = spark.newSession()
+    report = {r.model: r.n_rows for r in models.build_models(later, TableStore(later, str(tmp_path))).collect()}
+    assert report["mart_releases_over_time"] == mart_jobs.releases_over_time(spark, small_dir).count()
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from catalog_analytics.session import checkpoint_root
+
+    settings = SimpleNamespace(get=lambda key, default=None: default)
+    context = SimpleNamespace(getConf=lambda: settings, getCheckpointDir=lambda: None, master="spark://host:7077")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context))
