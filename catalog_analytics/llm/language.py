@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 #: Text a language's dictionary holds, at most, and documents it is drawn from.
 DICTIONARY_BYTES = 96 * 1024
 DICTIONARY_DOCUMENTS = 200
+_PARTS = 64
 #: Texts are compressed in pieces, so that the dictionary and not the text's own past supplies the matches.
 PIECE_BYTES = 4096
 #: By how much smaller the best size must be than the next for the answer to count as certain.
@@ -31,9 +32,12 @@ def fit_dictionaries(
         "lang is not null and text is not null"
     )
     share = DICTIONARY_BYTES // DICTIONARY_DOCUMENTS
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = rows.select("lang", F.col("text").substr(1, share).alias("text")).distinct()
-    chosen = sample.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= DICTIONARY_DOCUMENTS)
+    chosen = sample.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(_PARTS)))
+    # The first of each part, then the first of those: no task gets every task's candidates for a language.
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("text"), "text")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= DICTIONARY_DOCUMENTS)
     found = chosen.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("text")), "\n").alias("content"))
     return {row["lang"]: row["content"].lower().encode()[:DICTIONARY_BYTES] for row in found.orderBy("lang").collect()}
 
