@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.functions.measures import rounded_pct
+
 # How many publishers each genre's ranking keeps.
 TOP_PUBLISHERS_PER_GENRE = 3
 
@@ -39,6 +41,22 @@ def new_publishers_per_year(publisher_rows: DataFrame) -> DataFrame:
     return debut.groupBy("release_year").agg(F.count(F.lit(1)).alias("new_publishers"))
 
 
+def publisher_cohorts(publisher_rows: DataFrame) -> DataFrame:
+    """Per debut year and years since: the year's newcomers, how many release a game then, and their share.
+
+    A publisher is down to one row per active year before its rows meet in a task.
+    """
+    active = publisher_rows.select("publisher_name", "release_year").distinct()
+    dated = active.withColumn("debut_year", F.min("release_year").over(Window.partitionBy("publisher_name")))
+    years_since = (F.col("release_year") - F.col("debut_year")).alias("years_since")
+    counts = dated.groupBy("debut_year", years_since).agg(F.count(F.lit(1)).alias("n_active"))
+    # Every newcomer is active in its debut year.
+    newcomers = F.max(F.when(F.col("years_since") == 0, F.col("n_active"))).over(Window.partitionBy("debut_year"))
+    sized = counts.withColumn("cohort_size", newcomers)
+    share = rounded_pct(F.col("n_active"), F.col("cohort_size")).alias("active_pct")
+    return sized.select("debut_year", "years_since", "cohort_size", "n_active", share)
+
+
 def publisher_trends(publisher_rows: DataFrame, publisher_stats: DataFrame) -> DataFrame:
     """Yearly distinct games and free games of each publisher kept by the publisher mart."""
     kept = publisher_stats.select("publisher_name")

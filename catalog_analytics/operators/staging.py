@@ -60,17 +60,17 @@ def _applications_parts(app_type: str, start: str, end: str) -> tuple[str, list[
 
 
 def stg_applications(
-    raw: DataFrame, app_type: str = GAME_TYPE, start: str = WINDOW_START, end: str = WINDOW_END
+    raw: DataFrame, app_type: str = GAME_TYPE, start: str = WINDOW_START, end: str = WINDOW_END, also: tuple[str, ...] = ()
 ) -> DataFrame:
     """Named listings of ``app_type`` released from ``start`` to ``end`` inclusive.
 
     The type must match exactly (``Game`` and NULL drop). The release date is
     cast to DATE and its calendar year added as ``release_year``. A kept
     listing whose date text is not a real ``YYYY-M-D`` date fails the job.
-    Extra raw columns are dropped; repeated rows stay.
+    Raw columns not named in ``also`` are dropped; repeated rows stay.
     """
     pre_filter, typed, window, final = _applications_parts(app_type, start, end)
-    return raw.where(pre_filter).selectExpr(*typed).where(window).selectExpr(*final)
+    return raw.where(pre_filter).selectExpr(*typed, *also).where(window).selectExpr(*final, *also)
 
 
 def stg_applications_sql(

@@ -79,16 +79,29 @@ def build_models(spark: SparkSession, store: TableStore) -> DataFrame:
     previous version. Row counts of views are counted through the views;
     those of marts are observed while they are written.
     """
-    for table in CATALOG_TABLES:
-        store.open(f"raw_{table}")
     report = []
-    for view in publish_staging_views(spark):
+    for view in open_staging_views(spark, store):
         report.append((view, "view", spark.table(view).count()))
     for name, df in mart_frames(spark).items():
         report.append((name, "table", write_mart(store, name, df)))
     return spark.createDataFrame(report, BUILD_SCHEMA)
 
 
+def open_staging_views(spark: SparkSession, store: TableStore) -> list[str]:
+    """Show the store's raw tables in this session, and the staging views over them."""
+    for table in CATALOG_TABLES:
+        store.open(f"raw_{table}")
+    return publish_staging_views(spark)
+
+
+def open_models(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
+    """The models that an earlier run built in ``store``, published in this session, by name."""
+    open_staging_views(spark, store)
+    for mart in MART_LAYOUT:
+        store.open(mart)
+    return published_models(spark)
+
+
 def published_models(spark: SparkSession) -> dict[str, DataFrame]:
     """The published staging views and marts, by model name."""
     return {name: spark.table(name) for name in (*STAGING_VIEWS, *MART_LAYOUT)}

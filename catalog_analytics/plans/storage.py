@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalog_analytics.operators.quarantine import split_listings
 from catalog_analytics.plans import marts as mart_jobs
 from catalog_analytics.plans.models import MART_LAYOUT
 from catalog_analytics.session import scratch_dir
@@ -64,6 +65,27 @@ def publisher_stats(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return _stored(spark, "mart_publisher_stats", mart_jobs.publisher_stats(spark, catalog_dir))
 
 
+def listings_quarantine(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Listings of every type, stored as usable rows and as quarantined ones; returns the latter."""
+    usable, quarantined = split_listings(read_table(spark, catalog_dir, "applications"))
+    store = TableStore(spark, scratch_dir(spark, "listings"))
+    store.write(usable, "usable_listings")
+    store.write(quarantined, "quarantined_listings")
+    return store.read("quarantined_listings")
+
+
+LISTINGS_QUARANTINE_SQL = """
+WITH dated AS (
+    SELECT *, CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                   THEN CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) END AS day
+    FROM applications)
+SELECT appid, name, type, release_date, updated_at,
+       CASE WHEN type IS NULL THEN 'no_type' WHEN name IS NULL THEN 'no_name' WHEN release_date IS NULL THEN 'no_date'
+            WHEN day IS NULL THEN 'bad_date' ELSE 'outside_window' END AS reason
+FROM dated
+WHERE type IS NULL OR name IS NULL OR day IS NULL OR day NOT BETWEEN DATE '2003-01-01' AND DATE '2025-12-31'
+"""
+
 PARQUET_ROUNDTRIP_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS n_written, count(*) AS n_read, true AS same_rows FROM {t}"
     for t in CATALOG_TABLES

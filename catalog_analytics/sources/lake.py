@@ -39,7 +39,12 @@ def read_raw(spark: SparkSession, lake: str, table: str) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, lake: str, table: str, store: TableStore, buckets: int | None = None) -> int:
-    """Replace ``raw_<table>`` in full from its lake folder, taking the files' schema.
+    """Replace ``raw_<table>`` in full from its lake folder, taking the files' schema; returns the rows loaded."""
+    return store_raw(read_raw(spark, lake, table), table, store, buckets)
+
+
+def store_raw(df: DataFrame, table: str, store: TableStore, buckets: int | None = None) -> int:
+    """Replace ``raw_<table>`` in full by the rows of ``df``.
 
     Tables with an ``appid`` column (the listings and the four link tables)
     are stored bucketed by it, with the same bucket count for all of them, so
@@ -47,10 +52,9 @@ def load_raw(spark: SparkSession, lake: str, table: str, store: TableStore, buck
     instead of shuffling both sides. The count defaults to the session's
     shuffle partitions. Returns the rows loaded, observed while copying.
     """
-    df = read_raw(spark, lake, table)
     bucket_by = None
     if "appid" in df.columns:
-        bucket_by = ("appid", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        bucket_by = ("appid", buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return store.write(df, f"raw_{table}", bucket_by=bucket_by)
 
 

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from catalog_analytics.plans import checks, marts, reports
+from catalog_analytics.plans import checks, dashboard, insights, marts, reports, storage
 
 from oracle import assert_matches_sql, data_root
 
@@ -55,6 +55,12 @@ JOBS = [
     (reports.genres_per_game, reports.GENRES_PER_GAME_SQL),
     (reports.genre_pairs, reports.GENRE_PAIRS_SQL),
     (reports.applications_latest, reports.APPLICATIONS_LATEST_SQL),
+    (insights.publisher_cohorts, insights.PUBLISHER_COHORTS_SQL),
+    (insights.company_directory, insights.COMPANY_DIRECTORY_SQL),
+    (insights.genre_keywords, insights.GENRE_KEYWORDS_SQL),
+    (insights.listing_history, insights.LISTING_HISTORY_SQL),
+    (storage.listings_quarantine, storage.LISTINGS_QUARANTINE_SQL),
+    (dashboard.dashboard_from_store, dashboard.DASHBOARD_FROM_STORE_SQL),
     (checks.check_unique, checks.CHECK_UNIQUE_SQL),
     (checks.check_not_null, checks.CHECK_NOT_NULL_SQL),
     (checks.check_accepted_values, checks.CHECK_ACCEPTED_VALUES_SQL),
