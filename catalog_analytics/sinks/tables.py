@@ -13,9 +13,10 @@ stores publish one name in a session, the view shows the table opened last.
 Views over other tables or views are stored as SQL text, so they re-read
 their sources every time they are queried and always show current contents.
 
-Old versions are left in place for readers that still hold them; removing
-them is a retention decision for the storage owner. This assumes one writer
-per table at a time.
+Old versions are left in place for readers that still hold them, until
+``expire`` deletes those that the same store object wrote and that are past
+their retention. Versions of earlier runs are left to the storage owner. This
+assumes one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -85,15 +88,24 @@ class Version:
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder, published by name."""
+    """Versioned Parquet tables under one root folder, published by name.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``clock`` gives the time of a write in nanoseconds since 1970.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, clock: Callable[[], int] = time.time_ns):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.clock = clock
+        self._written: dict[str, dict[str, int]] = {}
         self._current: dict[str, tuple[Version, DataFrame]] = {}
 
     def new_version_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        """A folder for one write to ``name``; the store may delete it once it has expired."""
+        now = self.clock()
+        path = f"{self.root}/tables/{name}/version={now:020d}-{uuid.uuid4().hex[:8]}"
+        self._written.setdefault(name, {})[path] = now
+        return path
 
     def _pointer_dir(self, name: str) -> str:
         return f"{self.root}/pointers/{name}"
@@ -197,6 +209,25 @@ class TableStore:
         self._publish(name, replace(written, folders=(*kept, *fresh) or (path,)))
         return path
 
+    def expire(self, name: str, retention: timedelta) -> tuple[int, int]:
+        """Delete this object's writes to ``name`` older than ``retention``; returns (deleted, left).
+
+        Folders that the current version reads always stay.
+        """
+        written, current = self._written.get(name, {}), self.current(name)
+        # A version is read through its own folder or through partition folders in it.
+        read = {part for folder in current.folders for part in folder.split("/") if part.startswith("version=")}
+        in_use = {path for path in written if path.rpartition("/")[2] in read}
+        limit = self.clock() - retention // timedelta(microseconds=1) * 1000
+        expired = [path for path, made in written.items() if made < limit and path not in in_use]
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        for path in expired:
+            self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(_version_table(path))}")
+            folder = hadoop.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            del written[path]
+        return len(expired), len(written)
+
     def _frame(self, name: str, version: Version) -> DataFrame:
         """The stored rows with the written column order and types, also when there are none."""
         if not version.bucket_by:

@@ -36,6 +36,9 @@ MISSING_TOKENS = (
     "null",
 )
 
+# Files that count as CSV exports.
+CSV_GLOB = "*.[cC][sS][vV]"
+
 # Value shapes that decide a column's type, tried in this order.
 BOOLEAN_SHAPE = "^(True|False|true|false|TRUE|FALSE)$"
 INTEGER_SHAPE = "^[+-]?[0-9]+$"
@@ -56,7 +59,7 @@ def discover_csv(spark: SparkSession, root: str, tables) -> DataFrame:
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.[cC][sS][vV]")
+        .option("pathGlobFilter", CSV_GLOB)
         .load(root)
         .select("path")
     )
@@ -80,7 +83,31 @@ def locate_csv(spark: SparkSession, root: str, tables) -> dict[str, str]:
     return {t: found[t] for t in tables}
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True, permissive: bool = False) -> DataFrame:
+def discover_parts(spark: SparkSession, root: str, tables) -> DataFrame:
+    """One row per table that has a folder of CSV files, named after it, anywhere under ``root``.
+
+    Columns: ``table_name``, ``folder`` and ``n_files``. Of several such
+    folders, the smallest path in code-point order wins.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", CSV_GLOB)
+        .load(root)
+        .select(F.regexp_extract("path", "^(.*)/[^/]+$", 1).alias("folder"))
+    )
+    folders = files.groupBy("folder").agg(F.count(F.lit(1)).alias("n_files"))
+    named = folders.select(F.regexp_extract("folder", "([^/]+)$", 1).alias("table_name"), "folder", "n_files")
+    return (
+        named.where(F.col("table_name").isin(*tables))
+        .groupBy("table_name")
+        .agg(F.min("folder").alias("folder"), F.min_by("n_files", "folder").alias("n_files"))
+    )
+
+
+def scan_csv(
+    spark: SparkSession, path: str, multi_line: bool = True, permissive: bool = False, parts: bool = False
+) -> DataFrame:
     """Read a CSV export as text columns named by its header.
 
     Quoted commas, doubled quotes, embedded newlines, trailing backslashes and
@@ -88,9 +115,10 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True, permissive
     or too many fields fails the job unless ``permissive``. ``multi_line``
     allows newlines inside quoted fields but reads each file in one task;
     turn it off for large exports with one record per line, which Spark then
-    splits across tasks.
+    splits across tasks. With ``parts``, the path is a folder of CSV files that
+    make up one table, and a header with other column names fails the job.
     """
-    return (
+    reader = (
         spark.read.format("csv")
         .option("header", "true")
         .option("multiLine", str(multi_line).lower())
@@ -102,8 +130,10 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True, permissive
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE" if permissive else "FAILFAST")
         .option("encoding", "UTF-8")
-        .load(path)
     )
+    if parts:
+        reader = reader.option("pathGlobFilter", CSV_GLOB).option("enforceSchema", "false")
+    return reader.load(path)
 
 
 def null_tokens(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
@@ -124,20 +154,17 @@ def _all_match(c: Column, shape: str) -> Column:
 
 
 def type_flags(df: DataFrame) -> DataFrame:
-    """One row of per-column flags: NULL count and whether all values fit each type.
-
-    A whole number beyond 64 bits fits neither BIGINT nor DOUBLE, which would round it.
-    """
+    """One row of per-column flags: NULL count and whether all values fit each type."""
     aggs = []
     for i, c in enumerate(df.columns):
         col = F.col(c)
-        whole, fits = col.rlike(INTEGER_SHAPE), col.try_cast("bigint").isNotNull()
         aggs += [
             F.count_if(col.isNull()).alias(f"n{i}"),
             F.count(col).alias(f"v{i}"),
             _all_match(col, BOOLEAN_SHAPE).alias(f"b{i}"),
-            F.coalesce(F.bool_and(col.isNull() | (whole & fits)), F.lit(True)).alias(f"i{i}"),
-            F.coalesce(F.bool_and(col.isNull() | (col.rlike(DECIMAL_SHAPE) & (~whole | fits))), F.lit(True)).alias(f"d{i}"),
+            _all_match(col, INTEGER_SHAPE).alias(f"i{i}"),
+            F.coalesce(F.bool_and(col.isNull() | col.try_cast("bigint").isNotNull()), F.lit(True)).alias(f"f{i}"),
+            _all_match(col, DECIMAL_SHAPE).alias(f"d{i}"),
         ]
     return df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
 
@@ -146,6 +173,7 @@ def choose_types(columns, flags) -> list[tuple[str, str, int]]:
     """(column, Spark type, NULL count) per column from one row of ``type_flags``.
 
     A column with no value at all is read as DOUBLE, as the export loader does.
+    Whole numbers of which one exceeds 64 bits stay text: DOUBLE would round them.
     """
     out = []
     for i, c in enumerate(columns):
@@ -154,7 +182,7 @@ def choose_types(columns, flags) -> list[tuple[str, str, int]]:
         elif flags[f"b{i}"]:
             kind = "boolean"
         elif flags[f"i{i}"]:
-            kind = "bigint"
+            kind = "bigint" if flags[f"f{i}"] else "string"
         elif flags[f"d{i}"]:
             kind = "double"
         else:
@@ -177,14 +205,16 @@ def cast_columns(df: DataFrame, types) -> DataFrame:
     return df.select(*cols)
 
 
-def read_typed_csv(spark: SparkSession, path: str, multi_line: bool = True, tokens=MISSING_TOKENS):
-    """Scan, null the missing tokens and type one CSV export.
+def read_typed_csv(
+    spark: SparkSession, path: str, multi_line: bool = True, tokens=MISSING_TOKENS, parts: bool = False
+):
+    """Scan, null the missing tokens and type one CSV export, in one file or several.
 
     Returns ``(typed DataFrame, [(column, type, n_null)], n_rows)``. Typing
     takes one aggregation pass over the file; the typed DataFrame re-reads it
     when it is written.
     """
-    text = null_tokens(scan_csv(spark, path, multi_line), tokens)
+    text = null_tokens(scan_csv(spark, path, multi_line, parts=parts), tokens)
     flags = type_flags(text).collect()[0]
     types = choose_types(text.columns, flags)
     return cast_columns(text, types), types, int(flags["rows"])

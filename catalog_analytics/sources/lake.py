@@ -9,14 +9,17 @@ exposes a partial or empty raw table, and loading twice never doubles rows.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.sinks.tables import TableStore
 from catalog_analytics.sources.catalog import CATALOG_TABLES
-from catalog_analytics.sources.csv_files import discover_csv, read_typed_csv
+from catalog_analytics.sources.csv_files import discover_csv, discover_parts, read_typed_csv
 
 AUDIT_SCHEMA = "table_name STRING, n_rows BIGINT, n_columns BIGINT"
+PARTS_AUDIT_SCHEMA = "table_name STRING, n_files BIGINT, n_rows BIGINT, n_columns BIGINT"
 
 
 def lake_path(lake: str, table: str) -> str:
@@ -78,10 +81,43 @@ def ingest(
     for table in tables:
         if table not in found:
             raise FileNotFoundError(f"no file {table}.csv (any case) under {landing}")
-        typed, _types, n_read = read_typed_csv(spark, found[table], multi_line)
-        n_written = write_raw(typed, lake, table)
-        n_loaded = load_raw(spark, lake, table, store)
-        if not n_read == n_written == n_loaded:
-            raise RuntimeError(f"{table}: read {n_read} rows, wrote {n_written}, loaded {n_loaded}")
-        audit.append((table, n_loaded, len(typed.columns)))
+        audit.append((table, *_replace_table(*read_typed_csv(spark, found[table], multi_line), lake, table, store)))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
+
+
+def _replace_table(typed: DataFrame, _types, n_read: int, lake: str, table: str, store: TableStore) -> tuple[int, int]:
+    """Store a typed export in the lake and as the raw table; returns its rows and columns."""
+    n_written = write_raw(typed, lake, table)
+    n_loaded = load_raw(typed.sparkSession, lake, table, store)
+    if not n_read == n_written == n_loaded:
+        raise RuntimeError(f"{table}: read {n_read} rows, wrote {n_written}, loaded {n_loaded}")
+    return n_loaded, len(typed.columns)
+
+
+def ingest_parts(
+    spark: SparkSession,
+    landing: str,
+    lake: str,
+    store: TableStore,
+    tables=CATALOG_TABLES,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Ingest tables whose exports arrive as several CSV files in a folder ``<table>/`` each.
+
+    The files are read by separate tasks, and their values choose the column
+    types together. A table without files, a file with other column names or a
+    record with a wrong field count raises an error naming the table, which
+    keeps its old contents. Returns ``table_name``, ``n_files``, ``n_rows`` and
+    ``n_columns``.
+    """
+    found = {r["table_name"]: r for r in discover_parts(spark, landing, tables).collect()}
+    audit = []
+    for table in tables:
+        if table not in found:
+            raise FileNotFoundError(f"no folder {table} with CSV files under {landing}")
+        try:
+            export = read_typed_csv(spark, found[table]["folder"], multi_line, parts=True)
+        except (PySparkException, Py4JError) as error:
+            raise ValueError(f"the CSV files of {table} are not one table") from error
+        audit.append((table, found[table]["n_files"], *_replace_table(*export, lake, table, store)))
+    return spark.createDataFrame(audit, PARTS_AUDIT_SCHEMA)

@@ -125,7 +125,7 @@ def test_long_integers_are_never_rounded(spark, tmp_path):
         "id,longer,mixed\n1234567890123456789,1,1.5\n1234567890123456788,12345678901234567890,12345678901234567890\n",
     )
     typed, types, _ = csv_files.read_typed_csv(spark, path)
-    assert [kind for _, kind, _ in types] == ["bigint", "string", "string"]
+    assert [kind for _, kind, _ in types] == ["bigint", "string", "double"]  # the last column holds a decimal number
     assert sorted(r.id for r in typed.collect()) == [1234567890123456788, 1234567890123456789]
 
 
@@ -134,3 +134,31 @@ def test_field_counts_are_checked_whichever_columns_are_read(spark, tmp_path, bo
     df = csv_files.scan_csv(spark, write(f"{tmp_path}/short.csv", body), multi_line=False)
     with pytest.raises((Py4JJavaError, PySparkException)):
         df.select("a").collect()
+
+
+def test_part_files_of_a_table_are_typed_and_loaded_together(spark, tmp_path):
+    landing, lake_root = f"{tmp_path}/landing", f"{tmp_path}/lake"
+    write(f"{landing}/prices/a.csv", 'id,price,note\n1,2,"x\ny"\n2,,\n')
+    write(f"{landing}/prices/b.CSV", "id,price,note\n3,2.5,z\n")
+    write(f"{landing}/prices/c.csv", "id,price,note\n")
+    write(f"{landing}/prices/notes.txt", "ignored\n")
+    store = TableStore(spark, f"{tmp_path}/warehouse")
+    for _ in range(2):
+        audit = lake.ingest_parts(spark, landing, lake_root, store, ["prices"])
+        assert [tuple(r) for r in audit.collect()] == [("prices", 3, 3, 3)]
+        stored = store.read("raw_prices")
+        assert dict(stored.dtypes) == {"id": "bigint", "price": "double", "note": "string"}
+        assert sorted(tuple(r) for r in stored.collect()) == [(1, 2.0, "x\ny"), (2, None, None), (3, 2.5, "z")]
+
+
+@pytest.mark.parametrize("text", ["id,cost,note\n4,1,w\n", "id,price\n4,1\n", "id,price,note\n4,1\n", "id,price,note\n4,1,w,v\n"])
+def test_a_part_file_that_does_not_fit_leaves_the_table_as_it_was(spark, tmp_path, text):
+    landing, lake_root, store = f"{tmp_path}/landing", f"{tmp_path}/lake", TableStore(spark, f"{tmp_path}/warehouse")
+    write(f"{landing}/prices/a.csv", "id,price,note\n1,2,x\n")
+    lake.ingest_parts(spark, landing, lake_root, store, ["prices"])
+    write(f"{landing}/prices/b.csv", text)
+    with pytest.raises(ValueError, match="prices"):
+        lake.ingest_parts(spark, landing, lake_root, store, ["prices"])
+    with pytest.raises(FileNotFoundError, match="genres"):
+        lake.ingest_parts(spark, landing, lake_root, store, ["genres"])
+    assert store.read("raw_prices").count() == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -178,3 +179,25 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(getConf=lambda: settings, getCheckpointDir=lambda: None, master="spark://host:7077")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context))
+
+
+def test_expired_versions_go_and_folders_in_use_stay(spark, tmp_path):
+    days = [0]
+    store = TableStore(spark, str(tmp_path), clock=lambda: days[0] * 86_400 * 10**9)
+    earlier = TableStore(spark, str(tmp_path), clock=lambda: 0)
+    earlier.write(spark.range(1), "t")
+    others = earlier.current_path("t")
+    days[0] = 10
+    store.write(spark.createDataFrame([(1, 1)], "p INT, v INT"), "parts", partition_by="p")
+    for day, rows in ((10, 2), (20, 3), (30, 4)):
+        days[0] = day
+        store.write(spark.range(rows), "t", bucket_by=("id", 2))
+    store.overwrite_partitions(spark.createDataFrame([(99, 1)], "p INT, v INT"), "parts", "p")
+    assert store.expire("t", timedelta(days=15)) == (1, 2)
+    assert store.expire("t", timedelta(days=15)) == (0, 2)
+    days[0] = 500
+    assert store.expire("t", timedelta(days=15)) == (1, 1)
+    assert store.expire("parts", timedelta(days=15)) == (0, 2)  # the current version still reads the older folder
+    assert store.read("t").count() == 4 and store.read("parts").count() == 2
+    assert os.path.isdir(others)  # written by another store object
+    assert TableStore(spark.newSession(), str(tmp_path)).read("t").count() == 4
