@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 import pandas as pd
@@ -57,7 +57,18 @@ def _rate(steps: list[np.ndarray], most: float) -> Column:
     return rate
 
 
-def fit_rates(posteriors: DataFrame, weights: list[float], repeats: bool = True) -> Column:
+def _within_limits(shares: np.ndarray, present: np.ndarray, limited: list[int]) -> np.ndarray:
+    """Shares in which limited domains get no more than they have; the others divide the rest in proportion."""
+    free = np.setdiff1d(np.arange(len(shares)), limited)
+    if not limited or not present.sum() or not shares[free].sum():
+        return shares
+    found = shares.copy()
+    found[limited] = np.minimum(shares[limited], present[limited] / present.sum())
+    found[free] *= (1 - found[limited].sum()) / shares[free].sum()
+    return found
+
+
+def fit_rates(posteriors: DataFrame, weights: list[float], repeats: bool = True, limited: Collection[int] = ()) -> Column:
     """A column expression for each document's rate, 0 or more.
 
     ``posteriors`` has columns ``tokens`` and ``posteriors``; ``weights`` are
@@ -72,6 +83,8 @@ def fit_rates(posteriors: DataFrame, weights: list[float], repeats: bool = True)
     With ``repeats`` the mixture has as many tokens as the corpus. Without, no
     rate exceeds 1, and the mixture is as large as the scarcest domain allows;
     that shrinks between steps, as the other domains' documents hold some of it.
+    The weights at the places ``limited`` are upper limits: a domain that has
+    less keeps its present share, so its scarcity shrinks no other domain.
     """
     size, shares, steps = len(weights), np.array(weights, float), []
     most = float("inf") if repeats else 1.0
@@ -86,6 +99,8 @@ def fit_rates(posteriors: DataFrame, weights: list[float], repeats: bool = True)
         ]
         row = np.array([x or 0.0 for x in rated.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()])
         expected = row[:size]
+        if total is None:
+            shares = _within_limits(shares, expected, list(limited))
         if total is None or not repeats:
             total = expected.sum() if repeats else min(e / s for e, s in zip(expected, shares, strict=True) if s > 0)
         wanted = total * shares
@@ -102,14 +117,17 @@ def mix_domains(
     models: Mapping[str, LinearModel],
     weights: Mapping[str, float],
     repeats: bool = True,
+    limited: Collection[str] = (),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Add ``tokens``, ``posteriors``, ``rate`` and ``copies`` so that domains get shares by ``weights``.
 
     Weights count in proportion to their sum. With ``repeats`` false no document
-    is used twice, and the mixture shrinks instead (``fit_rates``). ``copies`` is the rate rounded up or down by a hash of
-    the id, so that its mean is the rate. Domains without a weight get none.
+    is used twice, and the mixture shrinks instead (``fit_rates``). For domains
+    in ``limited`` the weight is an upper limit. ``copies`` is the rate rounded
+    up or down by a hash of the id, so that its mean is the rate. Domains
+    without a weight get none.
     Null and empty texts have no tokens and keep the rate of their posteriors.
     Repeated rows get equal rates; existing columns of these names are replaced.
     """
@@ -117,7 +135,8 @@ def mix_domains(
     known = domain_posteriors(docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")), models, "_text")
     totals = known.select("tokens", "posteriors").checkpoint()
     whole = sum(weights.get(name, 0) for name in models)
-    rate = fit_rates(totals, [weights.get(name, 0) / whole for name in models], repeats) if whole else F.lit(0.0)
+    places = [place for place, name in enumerate(models) if name in limited]
+    rate = fit_rates(totals, [weights.get(name, 0) / whole for name in models], repeats, places) if whole else F.lit(0.0)
     chance = F.pmod(F.xxhash64(id_column, F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     rated = domain_posteriors(docs, models, text_column).withColumn("rate", rate)
     return rated.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))

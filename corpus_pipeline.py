@@ -16,7 +16,7 @@ from catalog_analytics.llm import exact_dedup, mixing, packing, quality, simhash
 from catalog_analytics.llm.queries import labelled_documents, tokenizer_json
 from catalog_analytics.session import scratch_dir
 
-#: Shares of the mixture that ordinary and toxic text get.
+#: Shares of the mixture that ordinary and toxic text get; toxic text at most.
 MIXTURE = {"ordinary": 0.98, "toxic": 0.02}
 
 
@@ -40,11 +40,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents thinned so that toxic text has its share of the mixture; none is repeated."""
+    """Documents thinned so that toxic text has at most its share of the mixture; none is repeated."""
     labelled = labelled_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "ordinary")
     models = mixing.fit_domains(labelled.withColumn("domain", domain))
-    mixed = mixing.mix_domains(docs, models, MIXTURE, repeats=False)
+    mixed = mixing.mix_domains(docs, models, MIXTURE, repeats=False, limited=["toxic"])
     return mixed.filter("copies > 0").select(*docs.columns)
 
 

@@ -40,3 +40,21 @@ def test_stages_take_odd_and_empty_tables(spark, small_dir):
 def test_the_pipeline_returns_training_sequences(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     assert {"doc_id", "start", "length", "tokens", "sequence_id"} <= set(packed.columns) and packed.count() > 0
+
+
+def labelled_corpus(spark, folder, rows):
+    """Store ``labels.parquet`` for documents from ``(doc_id, text, quality, toxic)`` and return the documents."""
+    labels = [(i, quality, toxic) for i, _, quality, toxic in rows]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return document_table(spark, [(i, text) for i, text, *_ in rows])
+
+
+def test_scarce_toxic_text_costs_no_clean_document(spark, tmp_path):
+    # Made-up texts: 3 of 1,500 carry an invented insult, 0.2%.
+    places = ["mill", "river", "bridge", "market", "harbour"]
+    rows = [
+        (i, f"walk {i} past the old {places[i % 5]} " + ("you grumblefrump " * 3 if i % 500 == 0 else "and then home again"), 1, int(i % 500 == 0))
+        for i in range(1500)
+    ]
+    docs = labelled_corpus(spark, tmp_path, rows)
+    assert corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).count() == len(rows)
