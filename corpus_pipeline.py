@@ -7,6 +7,7 @@ columns of ``documents``; the last returns training sequences.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,14 @@ MIXTURE = {"ordinary": 0.98, "toxic": 0.02}
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labelled ones among them, accepts."""
+    """Documents that the quality classifier, trained on the labelled ones among them, accepts.
+
+    Without a labelled one there is nothing to judge by, and all are kept.
+    """
     labelled = labelled_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    if labelled.filter("quality is not null").isEmpty():
+        warnings.warn("no document has a quality label: all are kept", stacklevel=2)
+        return docs
     model = quality.fit_binary_model(labelled.withColumnRenamed("quality", "label"))
     return quality.score_quality(docs, model).filter("predicted = 1").select(*docs.columns)
 
@@ -40,10 +47,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents thinned so that toxic text has at most its share of the mixture; none is repeated."""
+    """Documents thinned so that toxic text has at most its share of the mixture; none is repeated.
+
+    Without a labelled document all are kept.
+    """
     labelled = labelled_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "ordinary")
     models = mixing.fit_domains(labelled.withColumn("domain", domain))
+    if not models:
+        warnings.warn("no document has a toxicity label: all are kept", stacklevel=2)
+        return docs
     mixed = mixing.mix_domains(docs, models, MIXTURE, repeats=False, limited=["toxic"])
     return mixed.filter("copies > 0").select(*docs.columns)
 

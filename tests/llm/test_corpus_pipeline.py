@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from catalog_analytics.llm.exact_dedup import duplicate_groups
 from catalog_analytics.llm.simhash import near_duplicates
@@ -58,3 +60,10 @@ def test_scarce_toxic_text_costs_no_clean_document(spark, tmp_path):
     ]
     docs = labelled_corpus(spark, tmp_path, rows)
     assert corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).count() == len(rows)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_quality, corpus_pipeline.mix_to_weights])
+def test_documents_without_labels_are_kept(spark, tmp_path, stage):
+    docs = labelled_corpus(spark, tmp_path, [(i, f"walk {i} past the mill", None, None) for i in range(20)])
+    with pytest.warns(UserWarning, match="all are kept"):
+        assert stage(spark, docs, str(tmp_path)).count() == 20
