@@ -22,6 +22,7 @@ TEMPLATES = [
     ("mit", "This project is licensed under the terms of the MIT license."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("gpl-3.0", "Licensed under the GNU GPL v3."),
     ("gpl-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("bsd", "Use of this source code is governed by a BSD-style license."),
@@ -47,10 +48,10 @@ OTHER_USES = [
     "His license to practise medicine was renewed.",
 ]
 
-#: A paragraph without any of these is no notice, so it is not classified.
+#: Words of most notices. Paragraphs with one are reported even if their family is unknown.
 NOTICE_WORDS = r"(?i)licen[cs]|copyright|permission|permitted|rights reserved|redistribut"
 
-#: Paragraphs of the corpus that the unknown class is trained on, at most.
+#: Paragraphs of the corpus that the unknown class is trained on, at most, with NOTICE_WORDS and as many without.
 UNKNOWN_PARAGRAPHS = 1000
 
 
@@ -60,12 +61,10 @@ def _word_pairs(text: Column) -> Column:
     return F.array_distinct(F.filter(pairs, lambda pair: pair.contains(" ")))
 
 
-def notice_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Lines of whole texts that hold a word of NOTICE_WORDS: the id, ``paragraph`` (from 0) and ``notice``."""
-    lines = docs.filter(F.col(text_column).rlike(NOTICE_WORDS)).select(
-        F.col(id_column), F.posexplode(F.split(text_column, r"\R")).alias("paragraph", "notice")
-    )
-    return lines.filter(F.col("notice").rlike(NOTICE_WORDS))
+def text_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every line of whole texts that holds a letter or digit: the id, ``paragraph`` (from 0) and ``notice``."""
+    lines = docs.select(F.col(id_column), F.posexplode(F.split(text_column, r"\R")).alias("paragraph", "notice"))
+    return lines.filter(F.col("notice").rlike(r"[\p{L}\p{N}]"))
 
 
 def with_similarity(paragraphs: DataFrame) -> DataFrame:
@@ -93,23 +92,35 @@ def _examples() -> list[tuple[str, str]]:
     return rows
 
 
+def unknown_examples(paragraphs: DataFrame) -> DataFrame:
+    """Up to UNKNOWN_PARAGRAPHS paragraphs each with and without NOTICE_WORDS that resemble no template.
+
+    They are those with the smallest hashes. Counting first lets a filter leave
+    out most others before the sort.
+    """
+    marked, most = F.col("notice").rlike(NOTICE_WORDS), 1 << 30
+    place = F.pmod(F.xxhash64("notice"), F.lit(most))
+    counts = paragraphs.agg(F.count(F.when(marked, 1)), F.count(F.when(~marked, 1))).first()
+    limits = [int(min(1.0, 4 * UNKNOWN_PARAGRAPHS / max(1, count)) * most) for count in counts]
+    near = paragraphs.select("notice").filter(place <= max(limits)).filter(place <= F.when(marked, limits[0]).otherwise(limits[1]))
+    closest = F.array_max(F.transform("similar", lambda x: x["share"]))
+    strange = with_similarity(near).filter(closest < 0.3).select("notice", marked.alias("marked")).checkpoint()
+    with_words, without = (
+        strange.filter(kind).orderBy(F.xxhash64("notice")).limit(UNKNOWN_PARAGRAPHS).select("notice") for kind in ("marked", "not marked")
+    )
+    return with_words.unionByName(without)
+
+
 def fit_classifier(spark: SparkSession, paragraphs: DataFrame) -> tuple[PipelineModel, list[str], float]:
     """A classifier of notices, its families by class number, and the least probability to believe.
 
-    The unknown class is trained on OTHER_USES and on up to UNKNOWN_PARAGRAPHS
-    paragraphs that resemble no template. The least probability is what 99 of
-    100 unknown examples stay below, and at least one half.
+    The unknown class is trained on OTHER_USES and ``unknown_examples``. The
+    least probability is what 99 of 100 unknown examples stay below, and at
+    least one half.
     """
     families = [UNKNOWN, *sorted({family for family, _ in TEMPLATES})]
     known = spark.createDataFrame([(float(families.index(f)), t) for f, t in _examples()], "label double, notice string")
-    closest = F.array_max(F.transform("similar", lambda x: x["share"]))
-    strange = (
-        with_similarity(paragraphs.select("notice"))
-        .filter(closest < 0.3)
-        .select(F.lit(0.0).alias("label"), "notice")
-        .orderBy(F.xxhash64("notice"))
-        .limit(UNKNOWN_PARAGRAPHS)
-    )
+    strange = unknown_examples(paragraphs).select(F.lit(0.0).alias("label"), "notice")
     examples = known.unionByName(strange).coalesce(1).checkpoint()
     stages = [
         RegexTokenizer(inputCol="notice", outputCol="_words", pattern=r"[^\p{L}\p{N}]+"),
@@ -117,7 +128,7 @@ def fit_classifier(spark: SparkSession, paragraphs: DataFrame) -> tuple[Pipeline
         HashingTF(inputCol="_words", outputCol="_word_counts", numFeatures=1 << 12),
         HashingTF(inputCol="_word_pairs", outputCol="_pair_counts", numFeatures=1 << 12),
         VectorAssembler(inputCols=["_word_counts", "_pair_counts"], outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, elasticNetParam=0.5, standardization=False),
+        LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, elasticNetParam=0.5, standardization=False, predictionCol=""),
     ]
     model = Pipeline(stages=stages).fit(examples)
     best = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
@@ -130,6 +141,9 @@ def find_licenses(
 ) -> DataFrame:
     """Every paragraph that may be a licence notice, with the family found.
 
+    All paragraphs are classified. Those the classifier takes for a notice are
+    returned, and those with one of NOTICE_WORDS whatever it says.
+
     Returns the id, ``paragraph`` (line of the text, from 0), ``notice`` (the
     line), ``family``, ``probability``, ``similarity`` and ``confirmed``. The
     family is ``unknown`` where the classifier says so or is not sure enough.
@@ -138,15 +152,18 @@ def find_licenses(
     repeated rows are searched each time; a null id stays null. An empty table
     gives an empty result, and further columns are ignored.
     """
-    paragraphs = notice_paragraphs(docs, id_column, text_column).checkpoint()
+    paragraphs = text_paragraphs(docs, id_column, text_column)
     model, families, least = fit_classifier(docs.sparkSession, paragraphs)
-    scored = model.transform(with_similarity(paragraphs))
-    chances = vector_to_array("probability")
-    named = F.array(*map(F.lit, families))
-    sure = (F.col("prediction") > 0) & (F.array_max(chances) >= least)
-    family = F.when(sure, F.element_at(named, F.col("prediction").cast("int") + 1)).otherwise(UNKNOWN)
+    # A filter is not moved below explode, so each paragraph is classified once.
+    chances = F.explode(F.array(vector_to_array("probability"))).alias("chances")
+    scored = model.transform(paragraphs).select(id_column, "paragraph", "notice", chances)
+    highest = F.array_max("chances")
+    likely = highest > F.col("chances")[0]
+    found = with_similarity(scored.filter(likely | F.col("notice").rlike(NOTICE_WORDS)))
+    named = F.element_at(F.array(*map(F.lit, families)), F.array_position("chances", highest).cast("int"))
+    family = F.when(likely & (highest >= least), named).otherwise(UNKNOWN)
     own = F.filter("similar", lambda x: x["family"] == F.col("family"))
-    named_rows = scored.select(id_column, "paragraph", "notice", "similar", family.alias("family"), F.array_max(chances).alias("probability"))
+    named_rows = found.select(id_column, "paragraph", "notice", "similar", family.alias("family"), highest.alias("probability"))
     return (
         named_rows.withColumn("similarity", F.coalesce(F.array_max(F.transform(own, lambda x: x["share"])), F.lit(0.0)))
         .withColumn("confirmed", F.col("similarity") >= least_share)

@@ -87,6 +87,19 @@ def test_licences_are_named_and_other_uses_are_not(spark):
     assert find_licenses(document_table(spark, [])).count() == 0
 
 
+def test_notices_without_the_usual_words_are_named(spark, medium_dir):
+    notices = {
+        "Available under CC BY 4.0.": "cc-by-4.0",
+        "Published under CC BY-NC 4.0.": "cc-by-nc-4.0",
+        "Released under the GNU GPL v3.": "gpl-3.0",
+    }
+    # Made-up documents that hold one notice each, among ordinary ones.
+    rows = [(-i, f"A walk by the river\n{notice}\nThe end") for i, notice in enumerate(notices, 1)]
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
+    found = find_licenses(docs.unionByName(document_table(spark, rows).select("doc_id", "text"))).filter("doc_id < 0").collect()
+    assert {r.notice: (r.paragraph, r.family, r.confirmed) for r in found} == {n: (1, f, True) for n, f in notices.items()}
+
+
 def test_licences_planted_in_the_documents_are_found(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     found = queries.license_notices(spark, medium_dir).filter("confirmed")
