@@ -95,14 +95,15 @@ def _examples() -> list[tuple[str, str]]:
 def unknown_examples(paragraphs: DataFrame) -> DataFrame:
     """Up to UNKNOWN_PARAGRAPHS paragraphs each with and without NOTICE_WORDS that resemble no template.
 
-    They are those with the smallest hashes. Counting first lets a filter leave
-    out most others before the sort.
+    They are those with the smallest hashes, each taken once, so copies cannot
+    fill the sample. Counting first lets a filter leave out most others before
+    the sort.
     """
     marked, most = F.col("notice").rlike(NOTICE_WORDS), 1 << 30
     place = F.pmod(F.xxhash64("notice"), F.lit(most))
-    counts = paragraphs.agg(F.count(F.when(marked, 1)), F.count(F.when(~marked, 1))).first()
+    counts = paragraphs.agg(*[F.approx_count_distinct(F.when(kind, place)) for kind in (marked, ~marked)]).first()
     limits = [int(min(1.0, 4 * UNKNOWN_PARAGRAPHS / max(1, count)) * most) for count in counts]
-    near = paragraphs.select("notice").filter(place <= max(limits)).filter(place <= F.when(marked, limits[0]).otherwise(limits[1]))
+    near = paragraphs.select("notice").filter(place <= max(limits)).filter(place <= F.when(marked, limits[0]).otherwise(limits[1])).distinct()
     closest = F.array_max(F.transform("similar", lambda x: x["share"]))
     strange = with_similarity(near).filter(closest < 0.3).select("notice", marked.alias("marked")).checkpoint()
     with_words, without = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.llm import language, queries
 from catalog_analytics.llm.features import PIECE_BYTES, ngram_slots
-from catalog_analytics.llm.licenses import find_licenses
+from catalog_analytics.llm.licenses import find_licenses, text_paragraphs, unknown_examples
 from catalog_analytics.llm.linear import train
 from catalog_analytics.llm.quality import fit_binary_model, score_quality
 
@@ -100,6 +100,13 @@ def test_notices_without_the_usual_words_are_named(spark, medium_dir):
     assert {r.notice: (r.paragraph, r.family, r.confirmed) for r in found} == {n: (1, f, True) for n, f in notices.items()}
 
 
+def test_a_line_on_every_page_is_one_unknown_example(spark):
+    # Made-up pages that share a copyright line.
+    docs = document_table(spark, [(i, f"Copyright of the town choir\nPage {i % 40} of the song book") for i in range(3000)])
+    found = [r.notice for r in unknown_examples(text_paragraphs(docs)).collect()]
+    assert sorted(found) == sorted({"Copyright of the town choir", *(f"Page {i} of the song book" for i in range(40))})
+
+
 def test_licences_planted_in_the_documents_are_found(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     found = queries.license_notices(spark, medium_dir).filter("confirmed")
