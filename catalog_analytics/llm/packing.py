@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_analytics.llm.tokens import TOKEN_BYTES, text_encoder
+from catalog_analytics.llm.tokens import TOKEN_BYTES, record_batch, text_encoder
 
 _ROWS_AT_ONCE = 4096
 
@@ -60,10 +60,10 @@ def pack_documents(
                     out.append((doc, start, length, piece, total))
                     start += length
                 if len(out) >= _ROWS_AT_ONCE:
-                    yield _batch(out, names, types)
+                    yield record_batch(out, names, types)
                     out = []
             if out:
-                yield _batch(out, names, types)
+                yield record_batch(out, names, types)
 
     pieces = rows.mapInArrow(pack, f"id {kind}, start long, length long, tokens binary, doc_tokens long")
     return pieces.select(
@@ -77,11 +77,6 @@ def pack_documents(
     )
 
 
-def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
-    columns = zip(*rows, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-
 def write_buckets(packed: DataFrame, path: str) -> None:
     """Write packed sequences with one folder per length, so a reader batches equal lengths."""
     packed.write.partitionBy("length").parquet(path)

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 
 TOKEN_BYTES = 4
 #: How byte-level BPE tokenizers of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _encoding(tokenizer_json: str) -> tiktoken.Encoding:
+def record_batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    """One or more rows as an Arrow batch."""
+    columns = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def _encoding(tokenizer_json: str, pattern: str = SPLIT_PATTERN, word_end: str = "") -> tiktoken.Encoding:
     """The tokenizer of a ``tokenizers`` file in the faster library, with the same ids.
 
     The file spells each byte as a printable character: itself where it is
-    one, otherwise the next unused character from 256 on.
+    one, otherwise the next unused character from 256 on. If it marks the ends
+    of words by ``word_end``, a space marks them here.
     """
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     hidden = [byte for byte in range(256) if byte not in printable]
@@ -25,11 +35,11 @@ def _encoding(tokenizer_json: str) -> tiktoken.Encoding:
     content = json.loads(tokenizer_json)
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {
-        bytes(byte_of[char] for char in token): rank
+        bytes(byte_of[char] for char in token.removesuffix(word_end)) + b" " * (word_end != "" and token.endswith(word_end)): rank
         for token, rank in content["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 class TextEncoder:
@@ -51,3 +61,45 @@ class TextEncoder:
 def text_encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of this process, kept for its later tasks."""
     return TextEncoder(tokenizer_json)
+
+
+#: How a tokenizer of lower-case words cuts a word of ASCII characters.
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\r\f\va-z0-9]+")
+
+
+class WordEncoder:
+    """Encodes whole texts with a tokenizer of lower-case words, whose tokens never reach across a space.
+
+    Texts are cut at spaces and line ends, and the ids of each word are kept
+    for its next occurrence. All are forgotten once there are ``most``, which
+    bounds the memory and changes no result.
+    """
+
+    def __init__(self, tokenizer_json: str, most: int = 1 << 19):
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._encoding = _encoding(tokenizer_json, pattern="[^ ]+ ", word_end="</w>")
+        self._words: dict[str, bytes] = {}
+        self._most = most
+
+    def _word_bytes(self, word: str) -> bytes:
+        if word.isascii() and "<|" not in word:
+            ids = self._encoding.encode_ordinary(" ".join(ASCII_PIECES.findall(word.lower())) + " ")
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    def token_bytes(self, text: str | None) -> bytes:
+        """The ids of a text as flat integers; none for a null or blank one."""
+        words = (text or "").replace("\n", " ").split(" ")
+        new = {word for word in words if word not in self._words}
+        if len(self._words) + len(new) > self._most:
+            self._words.clear()
+            new = set(words)
+        self._words.update((word, self._word_bytes(word)) for word in new)
+        return b"".join(map(self._words.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, kept for its later tasks."""
+    return WordEncoder(tokenizer_json)
