@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_analytics.llm import exact_dedup, language, licenses, mixing, packing, quality, sharding, simhash
+from catalog_analytics.llm import bin_packing, exact_dedup, language, licenses, mixing, packing, phrases, quality, sharding, simhash
 from catalog_analytics.llm.vector_search import top_inner_products
 
 #: Shares of the mixture by what the labels say of a document.
@@ -28,9 +28,9 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def tokenizer_json() -> str:
-    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+def tokenizer_json(name: str = "byte_bpe_50k") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names; the byte-level BPE one by default."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), encoding="utf-8") as file:
         return file.read()
 
 
@@ -109,3 +109,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences of at most 1,024 tokens, with a digest of each."""
     packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_json(), longest=1024)
     return packed.withColumn("tokens", F.crc32("tokens")).withColumnRenamed("tokens", "ids_crc32")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words per language whose words belong together most."""
+    return phrases.top_collocations(_table(spark, folder, "documents"), most=2000, longest=3, least=10, within_percent=50)
+
+
+def best_fit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in few sequences of at most 4,096 tokens, with a digest of each piece."""
+    docs = _table(spark, folder, "documents")
+    packed = bin_packing.pack_whole_documents(docs, tokenizer_json("word_bpe_49k"), longest=4096, separator=1)
+    return packed.withColumn("tokens", F.crc32("tokens")).withColumnRenamed("tokens", "ids_crc32")
