@@ -9,6 +9,7 @@ Phrases of all lengths are thus counted side by side, and most rare ones never.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -22,22 +23,36 @@ from xxhash import xxh64_intdigest
 
 from catalog_analytics.session import scratch_dir
 
-#: Parts of the corpus that are scanned one after the other.
-SHARDS = 4
+#: Parts of the corpus that are scanned one after the other. More find long phrases sooner, and carry sums on more often.
+SHARDS = 2
 #: Entries of the table that tells tasks from which scan on a phrase had the least count.
 SLOT_BITS = 24
 #: Words that a task counts before it passes on its sums.
 _WORDS_AT_ONCE = 1 << 21
-_ROWS_AT_ONCE = 1 << 16
 _NEVER = 255
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BITMAP_BYTES = 4096
 
 #: Characters that end a piece of text become a byte that no text has.
 _BREAK = b"\xff"
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _BREAK * 10)
 
-COUNTS = "lang string, phrase string, words int, slot int, since int, n long"
+
+def _sums(lang: pa.Array, phrase: pa.Array, words: int, slot: np.ndarray, since: np.ndarray, n: np.ndarray) -> pa.Table:
+    """How often phrases of equal length occur, and from which scan on each is counted."""
+    columns = [lang, phrase, np.full(len(n), words, np.int8), slot.astype(np.int32), since.astype(np.int16), n.astype(np.int64)]
+    return pa.table(columns, ["lang", "phrase", "words", "slot", "since", "n"])
+
+
+def _packed(sums: pa.Table) -> bytes:
+    """Sums as one compressed value: phrases of one part are alike, and as rows they would take several times the room."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, sums.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(sums)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(sums: bytes) -> pa.Table:
+    return pa.ipc.open_stream(sums).read_all()
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -48,8 +63,8 @@ def _words(text: bytes) -> list[bytes]:
 class _Scan:
     """Counts of one task's phrases in one scan; ``reached`` has the scan in which each slot got the least count."""
 
-    def __init__(self, reached: np.ndarray, scan: int, shards: int, longest: int):
-        self.reached, self.scan, self.shards, self.longest = reached, scan, shards, longest
+    def __init__(self, reached: np.ndarray, scan: int, shards: int, longest: int, part_bits: int):
+        self.reached, self.scan, self.shards, self.longest, self.part_bits = reached, scan, shards, longest, part_bits
         self._forget()
 
     def _forget(self) -> None:
@@ -66,7 +81,7 @@ class _Scan:
         self.size += len(words)
 
     def counts(self) -> Iterator[pa.RecordBatch]:
-        """The sums so far, which are then forgotten."""
+        """The sums so far by part, the leading bits of a phrase's slot; they are then forgotten."""
         text = np.concatenate(self.texts)
         known = sorted((number, lang, word) for lang, words in self.numbers.items() for word, number in words.items() if number)
         words = pa.array([b"", *(word for _, _, word in known)], pa.binary())
@@ -74,6 +89,12 @@ class _Scan:
         hashes = np.array([0, *(xxh64_intdigest(lang.encode() + b" " + word) for _, lang, word in known)], np.uint64)
         self._forget()
 
+        found = []
+        if self.scan < self.shards:
+            # All words of a language together count as a phrase without words.
+            each = pa.table({"lang": langs, "n": np.bincount(text, minlength=len(words))}).slice(1)
+            for lang, n in zip(*each.group_by("lang").aggregate([("n", "sum")]).columns, strict=True):
+                found.append(_sums(pa.array([lang.as_py()]), pa.array([""]), 0, np.zeros(1), np.zeros(1), np.array([n.as_py()])))
         starts, mixed = np.flatnonzero(text), hashes[text]
         since = np.zeros(len(text), np.int64)
         for length in range(1, self.longest + 1):
@@ -93,25 +114,23 @@ class _Scan:
                 codes = np.unique(codes, return_inverse=True)[1] * len(words) + text[now + place]
             _, first, n = np.unique(codes, return_index=True, return_counts=True)
             at = now[first]
-            for i in range(0, len(at), _ROWS_AT_ONCE):
-                some = at[i : i + _ROWS_AT_ONCE]
-                phrase = pc.binary_join_element_wise(*(words.take(text[some + place]) for place in range(length)), b" ")
-                columns = [
-                    langs.take(text[some]),
-                    phrase.cast(pa.string()),
-                    pa.array(np.full(len(some), length, np.int32)),
-                    pa.array(slots[some].astype(np.int32)),
-                    pa.array(since[some].astype(np.int32)),
-                    pa.array(n[i : i + _ROWS_AT_ONCE]),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "slot", "since", "n"])
-
-
-def _scan_shard(shard: DataFrame, reached: np.ndarray, scan: int, shards: int, longest: int) -> DataFrame:
-    table = shard.sparkSession.sparkContext.broadcast(reached)
+            phrase = pc.binary_join_element_wise(*(words.take(text[at + place]) for place in range(length)), b" ").cast(pa.string())
+            found.append(_sums(langs.take(text[at]), phrase, length, slots[at], since[at], n))
+        sums = pa.concat_tables(found).combine_chunks()
+        part = sums["slot"].to_numpy() >> (SLOT_BITS - self.part_bits)
+        order = np.argsort(part, kind="stable")
+        sums, part = sums.take(order), part[order]
+        for some in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+            if len(some):
+                yield pa.RecordBatch.from_pydict({"part": part[some[:1]], "sums": [_packed(sums.slice(some[0], len(some)))]})
+
+
+def _scan_shard(shard: DataFrame, reached: np.ndarray, scan: int, shards: int, longest: int, part_bits: int) -> DataFrame:
+    """Packed sums of the phrases that this scan counts, from each task by part."""
+    table = zlib.compress(reached.tobytes(), level=1)  # mostly one value
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _Scan(table.value, scan, shards, longest)
+        found = _Scan(np.frombuffer(zlib.decompress(table), np.uint8), scan, shards, longest, part_bits)
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             for lang, text in zip(batch.column("lang").to_pylist(), texts, strict=True):
@@ -120,26 +139,56 @@ def _scan_shard(shard: DataFrame, reached: np.ndarray, scan: int, shards: int, l
                     yield from found.counts()
         yield from found.counts()
 
-    return shard.select("lang", "text").mapInArrow(counted, COUNTS)
+    return shard.select("lang", "text").mapInArrow(counted, "part int, sums binary")
 
 
-def _mark_reached(totals: DataFrame, reached: np.ndarray, scan: int) -> bool:
-    """Note which slots hold a phrase of ``totals``; true if some did not before. At most SLOT_BITS squared bits come back."""
-    slot = F.col("slot").cast("long") + 1  # the functions number bits from 1
-    bitmaps = totals.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
+def _merge(sums: DataFrame, scan: int, shards: int, longest: int, least: int, part_bits: int) -> DataFrame:
+    """The sums of each part over all tasks and earlier scans.
+
+    ``live`` has those that are still counted, ``done`` the frequent ones of a
+    full cycle, and ``reached`` a bit for each slot of the part with a phrase
+    that has the least count and may be part of a longer one.
+    """
+
+    def merge(rows: pa.Table) -> pa.Table:
+        total = pa.concat_tables([_unpacked(packed.as_py()) for packed in rows["sums"]]).group_by(["lang", "phrase"])
+        total = total.aggregate([("words", "min"), ("slot", "min"), ("since", "min"), ("n", "sum")])
+        total = total.rename_columns(["lang", "phrase", "words", "slot", "since", "n"])
+        frequent = pc.greater_equal(total["n"], least)
+        complete = pc.equal(total["since"], scan + 1 - shards)
+        inner = total.filter(pc.and_(frequent, pc.less(total["words"], longest)))["slot"].to_numpy()
+        reached = np.zeros(1 << (SLOT_BITS - part_bits), bool)
+        reached[inner & (len(reached) - 1)] = True
+        return pa.table(
+            {
+                "part": rows["part"][:1],
+                "live": [_packed(total.filter(pc.invert(complete)))],
+                "done": [_packed(total.filter(pc.and_(frequent, complete)))],
+                "reached": [zlib.compress(np.packbits(reached).tobytes())],
+            }
+        )
+
+    return sums.groupBy("part").applyInArrow(merge, "part int, live binary, done binary, reached binary")
+
+
+def _mark_reached(merged: DataFrame, reached: np.ndarray, scan: int) -> bool:
+    """Note which slots have the least count by now; true if some did not before. A bit per slot comes to the driver."""
     new = False
-    for row in bitmaps.collect():
-        start = (row["bucket"] - 1) * _BITMAP_BYTES * 8
-        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
-        slots = start + np.flatnonzero(bits)
+    for row in merged.select("part", "reached").collect():
+        bits = np.unpackbits(np.frombuffer(zlib.decompress(row["reached"]), np.uint8))
+        slots = row["part"] * len(bits) + np.flatnonzero(bits)
         slots = slots[reached[slots] == _NEVER]
         reached[slots] = scan
         new |= bool(len(slots))
     return new
 
 
+def _unpacked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch.column("done"):
+            yield from _unpacked(packed.as_py()).select(["lang", "phrase", "words", "n"]).to_batches()
+
+
 def phrase_counts(
     docs: DataFrame,
     longest: int = 3,
@@ -151,7 +200,7 @@ def phrase_counts(
     """Exact counts of all phrases of up to ``longest`` words that occur ``least`` times in a language.
 
     Returns two tables: ``lang``, ``phrase``, ``words`` and ``n``; and ``lang``
-    with ``n``, all its words, rare ones included.
+    with ``n``, all its words, rare ones included, if there are ``least``.
 
     Tasks learn what to count from a table with one entry per slot of a phrase's
     hash. Phrases that share a slot may be counted too early or in vain, which
@@ -161,6 +210,8 @@ def phrase_counts(
         raise ValueError("there must be a shard, and fewer than 255 scans")
     spark = docs.sparkSession
     path = scratch_dir(spark, "phrases")
+    # Each part of the phrases is summed by one task.
+    part_bits = min(SLOT_BITS - 3, max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()))
     dealt = docs.select(
         F.coalesce(F.col(language_column), F.lit("und")).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
@@ -169,21 +220,18 @@ def phrase_counts(
     reached = np.full(1 << SLOT_BITS, _NEVER, np.uint8)
     live, last, scan = None, -1, 0
     while scan < max(shards, last + shards + 1):
-        found = _scan_shard(texts.filter(F.col("shard") == scan % shards), reached, scan, shards, longest)
+        sums = _scan_shard(texts.filter(F.col("shard") == scan % shards), reached, scan, shards, longest, part_bits)
         if live is not None:
-            found = found.unionByName(live)
-        totals = found.groupBy("lang", "phrase", "words").agg(
-            F.first("slot").alias("slot"), F.first("since").alias("since"), F.sum("n").alias("n")
-        )
-        totals.write.parquet(f"{path}/counts/scan={scan}")
-        totals = spark.read.schema(COUNTS).parquet(f"{path}/counts/scan={scan}")
-        if _mark_reached(totals.filter((F.col("n") >= least) & (F.col("words") < longest)), reached, scan):
+            sums = sums.unionByName(live)
+        _merge(sums, scan, shards, longest, least, part_bits).write.parquet(f"{path}/sums/scan={scan}")
+        merged = spark.read.schema("part int, live binary, done binary, reached binary").parquet(f"{path}/sums/scan={scan}")
+        if _mark_reached(merged, reached, scan):
             last = scan
-        live = totals.filter(F.col("since") > scan + 1 - shards)
+        live = merged.select("part", F.col("live").alias("sums"))
         scan += 1
-    done = spark.read.schema(COUNTS + ", scan int").parquet(f"{path}/counts").filter(F.col("since") == F.col("scan") + 1 - shards)
-    sizes = done.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    return done.filter(F.col("n") >= least).select("lang", "phrase", "words", "n"), sizes
+    done = spark.read.schema("done binary, scan int").parquet(f"{path}/sums").select("done")
+    counts = done.mapInArrow(_unpacked_rows, "lang string, phrase string, words byte, n long")
+    return counts.filter("words > 0"), counts.filter("words = 0").select("lang", "n")
 
 
 def score_collocations(counts: DataFrame, within_percent: int = 50) -> DataFrame:
