@@ -23,6 +23,12 @@ TEMPLATES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl-3.0", "Licensed under the GNU GPL v3."),
+    ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("gpl-2.0", "Licensed under the GNU GPL v2."),
+    ("lgpl-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("lgpl-3.0", "Licensed under the GNU LGPL v3."),
+    ("lgpl-2.1", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("lgpl-2.1", "Licensed under the GNU LGPL v2.1."),
     ("gpl-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("bsd", "Use of this source code is governed by a BSD-style license."),
@@ -31,9 +37,28 @@ TEMPLATES = [
     ("cc-by-nc-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("cc-by-4.0", "Licensed under CC BY 4.0."),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0."),
+    ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0."),
+    ("cc-by-nd-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-nc-sa-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-sa-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("cc-by-nc-nd-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("cc-by-nc-nd-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
 ]
 
+#: Words that tell related licences apart, by the part of a family's name that stands for them.
+QUALIFIERS = {
+    "lgpl": r"(?i)\b(lesser|lgpl)",
+    "agpl": r"(?i)\b(affero|agpl)",
+    "nc": r"(?i)\bnc\b|non-?commercial",
+    "nd": r"(?i)\bnd\b|no-?deriv",
+    "sa": r"(?i)\bsa\b|share-?alike",
+}
+#: A version number after "version" or "v", or one with a point.
+VERSION = r"(?i)(?:(?:version|v\.?)\s?|(?=\d+\.\d))(\d+(?:\.[1-9])?)"
+
 #: Sentences with a notice's words that grant or reserve nothing.
 OTHER_USES = [
     "The driver must carry a valid license at all times.",
@@ -53,6 +78,25 @@ NOTICE_WORDS = r"(?i)licen[cs]|copyright|permission|permitted|rights reserved|re
 
 #: Paragraphs of the corpus that the unknown class is trained on, at most, with NOTICE_WORDS and as many without.
 UNKNOWN_PARAGRAPHS = 1000
+#: Different documents, about, that these paragraphs are drawn from.
+UNKNOWN_DOCUMENTS = 20_000
+
+
+def _kind(family: str) -> str:
+    """Families that share most words of their notices."""
+    return "gnu" if "gpl-" in family else "cc" if family.startswith("cc-") else family
+
+
+def _fits(family: str, notice: Column) -> Column:
+    """False for a notice that names another version or variant of the licence."""
+    name, _, version = family.rpartition("-")
+    if not version[:1].isdigit():
+        return F.lit(True)
+    fits = F.forall(F.regexp_extract_all(notice, F.lit(VERSION), F.lit(1)), lambda found: found == version.removesuffix(".0"))
+    if _kind(family) in ("gnu", "cc"):
+        for part, words in QUALIFIERS.items():
+            fits &= notice.rlike(words) == F.lit(part in name.split("-"))
+    return fits
 
 
 def _word_pairs(text: Column) -> Column:
@@ -112,12 +156,20 @@ def unknown_examples(paragraphs: DataFrame) -> DataFrame:
     return with_words.unionByName(without)
 
 
+def _drawn_documents(docs: DataFrame, text_column: str) -> DataFrame:
+    """About UNKNOWN_DOCUMENTS different texts with the smallest hashes, or all of a smaller table."""
+    place, most = F.pmod(F.xxhash64(text_column), F.lit(1 << 30)), 1 << 30
+    different = docs.agg(F.approx_count_distinct(place)).first()[0]
+    limit = int(min(1.0, UNKNOWN_DOCUMENTS / max(1, different)) * most)
+    return docs.filter(place <= limit).dropDuplicates([text_column])
+
+
 def fit_classifier(spark: SparkSession, paragraphs: DataFrame) -> tuple[PipelineModel, list[str], float]:
     """A classifier of notices, its families by class number, and the least probability to believe.
 
     The unknown class is trained on OTHER_USES and ``unknown_examples``. The
-    least probability is what 99 of 100 unknown examples stay below, and at
-    least one half.
+    least probability of all families together is what 99 of 100 unknown
+    examples stay below, and at least one half.
     """
     families = [UNKNOWN, *sorted({family for family, _ in TEMPLATES})]
     known = spark.createDataFrame([(float(families.index(f)), t) for f, t in _examples()], "label double, notice string")
@@ -132,9 +184,9 @@ def fit_classifier(spark: SparkSession, paragraphs: DataFrame) -> tuple[Pipeline
         LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, elasticNetParam=0.5, standardization=False, predictionCol=""),
     ]
     model = Pipeline(stages=stages).fit(examples)
-    best = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
-    unknown = model.transform(examples.filter("label = 0")).select(best.alias("best"))
-    return model, families, max(0.5, *unknown.approxQuantile("best", [0.99], 0.0))
+    known = 1 - vector_to_array("probability")[0]
+    unknown = model.transform(examples.filter("label = 0")).select(known.alias("known"))
+    return model, families, max(0.5, *unknown.approxQuantile("known", [0.99], 0.0))
 
 
 def find_licenses(
@@ -146,27 +198,46 @@ def find_licenses(
     returned, and those with one of NOTICE_WORDS whatever it says.
 
     Returns the id, ``paragraph`` (line of the text, from 0), ``notice`` (the
-    line), ``family``, ``probability``, ``similarity`` and ``confirmed``. The
-    family is ``unknown`` where the classifier says so or is not sure enough.
-    A prediction is confirmed when a template of its family shares
-    ``least_share`` of the word pairs. Null and empty texts have no paragraph;
-    repeated rows are searched each time; a null id stays null. An empty table
-    gives an empty result, and further columns are ignored.
+    line), ``family``, ``probability`` (that it is a notice of a known family),
+    ``similarity`` and ``confirmed``. The family is ``unknown`` where the
+    classifier says so or is not sure enough, and where the notice names a
+    version or variant that no known family has (``_fits``). A prediction is
+    confirmed when a template of its family shares ``least_share`` of the word
+    pairs. Null and empty texts have no paragraph; repeated rows are searched
+    each time; a null id stays null. An empty table gives an empty result, and
+    further columns are ignored.
     """
-    paragraphs = text_paragraphs(docs, id_column, text_column)
-    model, families, least = fit_classifier(docs.sparkSession, paragraphs)
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
+    model, families, least = fit_classifier(docs.sparkSession, text_paragraphs(_drawn_documents(texts, "_text"), "_id", "_text"))
     # A filter is not moved below explode, so each paragraph is classified once.
     chances = F.explode(F.array(vector_to_array("probability"))).alias("chances")
-    scored = model.transform(paragraphs).select(id_column, "paragraph", "notice", chances)
-    highest = F.array_max("chances")
-    likely = highest > F.col("chances")[0]
-    found = with_similarity(scored.filter(likely | F.col("notice").rlike(NOTICE_WORDS)))
-    named = F.element_at(F.array(*map(F.lit, families)), F.array_position("chances", highest).cast("int"))
-    family = F.when(likely & (highest >= least), named).otherwise(UNKNOWN)
+    scored = model.transform(text_paragraphs(texts, "_id", "_text")).select("_id", "paragraph", "notice", chances)
+    known = 1 - F.col("chances")[0]
+    found = with_similarity(scored.filter((known > 0.5) | F.col("notice").rlike(NOTICE_WORDS)))
+    options = F.array(
+        *(
+            F.struct(
+                F.col("chances")[i].alias("chance"), F.lit(f).alias("family"), F.lit(_kind(f)).alias("kind"), _fits(f, F.col("notice")).alias("fits")
+            )
+            for i, f in enumerate(families)
+            if f != UNKNOWN
+        )
+    )
+    best = F.array_max("options")
+    fitting = F.array_max(F.filter("options", lambda x: x["fits"] & (x["kind"] == best["kind"])))
+    family = F.when(known >= least, fitting["family"])
     own = F.filter("similar", lambda x: x["family"] == F.col("family"))
-    named_rows = found.select(id_column, "paragraph", "notice", "similar", family.alias("family"), highest.alias("probability"))
     return (
-        named_rows.withColumn("similarity", F.coalesce(F.array_max(F.transform(own, lambda x: x["share"])), F.lit(0.0)))
+        found.withColumn("options", options)
+        .select(
+            F.col("_id").alias(id_column),
+            "paragraph",
+            "notice",
+            "similar",
+            F.coalesce(family, F.lit(UNKNOWN)).alias("family"),
+            known.alias("probability"),
+        )
+        .withColumn("similarity", F.coalesce(F.array_max(F.transform(own, lambda x: x["share"])), F.lit(0.0)))
         .withColumn("confirmed", F.col("similarity") >= least_share)
         .drop("similar")
     )

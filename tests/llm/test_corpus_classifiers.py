@@ -100,6 +100,31 @@ def test_notices_without_the_usual_words_are_named(spark, medium_dir):
     assert {r.notice: (r.paragraph, r.family, r.confirmed) for r in found} == {n: (1, f, True) for n, f in notices.items()}
 
 
+def test_related_licences_are_told_apart(spark, medium_dir):
+    notices = {
+        "This program is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "Licensed under the GNU GPL v2": "gpl-2.0",
+        "Licensed under the GNU GPL v1": None,
+        "This library is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3.0",
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd-4.0",
+        "Licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd-4.0",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",
+        "Licensed under CC BY 4.0.": "cc-by-4.0",
+        "Licensed under CC BY 3.0.": None,
+    }
+    # Made-up documents that hold one notice each, with odd rows and names that clash, among ordinary ones.
+    rows = [(-i, notice) for i, notice in enumerate([*notices, *notices], 1)]
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
+    docs = docs.unionByName(document_table(spark, [*rows, *ODD_ROWS]).select("doc_id", "text")).withColumn("notice", F.lit(1)).withColumn("family", F.lit(2))
+    found = find_licenses(docs).filter("doc_id < 0").collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert row.family in (notices[row.notice], "unknown") and row.confirmed == (row.family != "unknown"), row
+    assert sum(row.confirmed for row in found) >= 16
+
+
 def test_a_line_on_every_page_is_one_unknown_example(spark):
     # Made-up pages that share a copyright line.
     docs = document_table(spark, [(i, f"Copyright of the town choir\nPage {i % 40} of the song book") for i in range(3000)])
