@@ -25,21 +25,31 @@ def fit_dictionaries(
     """Raw dictionary content per language, from a bounded sample of labelled texts.
 
     Takes up to DICTIONARY_DOCUMENTS distinct texts per language in the order
-    of their hashes and keeps an equal share of each, DICTIONARY_BYTES in all.
-    Rows without a text or language are left out.
+    of their hashes, and of each an excerpt from a place that its hash chooses.
+    Excerpts are equal numbers of bytes, DICTIONARY_BYTES in all. Rows without a
+    text or language are left out, repeated texts are taken once, and an empty
+    table gives no dictionary.
     """
-    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).filter(
-        "lang is not null and text is not null"
-    )
-    share = DICTIONARY_BYTES // DICTIONARY_DOCUMENTS
-    sample = rows.select("lang", F.col("text").substr(1, share).alias("text")).distinct()
-    chosen = sample.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(_PARTS)))
+    rows = labelled.select(
+        F.col(language_column).alias("lang"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("hash")
+    ).filter("lang is not null and text is not null")
+    place, most = F.pmod("hash", F.lit(1 << 30)), 1 << 30
+    # Only texts with small hashes can be among the first; leaving out the others moves few rows.
+    sizes = rows.groupBy("lang").agg((4 * DICTIONARY_DOCUMENTS / F.approx_count_distinct("hash") * most).alias("limit"))
+    near = rows.join(sizes, "lang").filter(place <= F.col("limit"))
+    size = DICTIONARY_BYTES // DICTIONARY_DOCUMENTS - 1
+    data = F.encode(F.lower("text"), "utf-8")
+    start = F.pmod("hash", F.greatest(F.length("data") - size, F.lit(0)) + 1).cast("int") + 1
+    chosen = near.select("lang", "hash", data.alias("data")).select("lang", "hash", F.substring("data", start, F.lit(size)).alias("excerpt"))
+    chosen = chosen.distinct().withColumn("part", F.pmod("hash", F.lit(_PARTS)))
     # The first of each part, then the first of those: no task gets every task's candidates for a language.
     for keys in (["lang", "part"], ["lang"]):
-        order = Window.partitionBy(*keys).orderBy(F.xxhash64("text"), "text")
+        order = Window.partitionBy(*keys).orderBy(F.pmod("hash", F.lit(most)), "hash", "excerpt")
         chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= DICTIONARY_DOCUMENTS)
-    found = chosen.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("text")), "\n").alias("content"))
-    return {row["lang"]: row["content"].lower().encode()[:DICTIONARY_BYTES] for row in found.orderBy("lang").collect()}
+    found: dict[str, list[bytes]] = {}
+    for row in chosen.select("lang", "excerpt").collect():
+        found.setdefault(row["lang"], []).append(bytes(row["excerpt"]))
+    return {lang: b"\n".join(sorted(excerpts)) for lang, excerpts in sorted(found.items())}
 
 
 @lru_cache(maxsize=1)

@@ -23,11 +23,12 @@ def training_sample(labelled: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows of a table with ``text`` and ``label``, those with the smallest text hashes.
 
     That is as good as random and the same in every run. A text repeated with
-    its label is taken once, so copies cannot fill the sample. Counting the rows
-    first, which reads no text, lets a filter leave out most others before the sort.
+    its label is taken once, so copies cannot fill the sample. Counting the
+    different texts first lets a filter leave out most others before the sort.
     """
     rows = labelled.filter("label is not null").select("text", "label", F.xxhash64("text").alias("hash"))
-    share = min(1.0, 2 * most / max(1, rows.count()))
+    different = rows.agg(F.approx_count_distinct("hash")).first()[0]
+    share = min(1.0, 2 * most / max(1, different))
     near = rows.filter(F.pmod("hash", F.lit(1 << 30)) <= int(share * (1 << 30))).dropDuplicates(["hash", "label"])
     return near.orderBy(F.pmod("hash", F.lit(1 << 30)), "hash", "label").limit(most).select("text", "label")
 

@@ -2,7 +2,13 @@
 
 Each stage takes ``(spark, docs, folder)``, works on every document that the
 stage before it kept, and returns a DataFrame. All but the last return the
-columns of ``documents``; the last returns training sequences.
+columns of ``documents`` unchanged, whatever their names; the last returns
+training sequences.
+
+A null text counts as empty. Repeated rows are judged alike, until one of them
+stays as the copy of the others. Texts are read whole, however long. A row
+without an id stays unless another one has its text. Empty tables give empty
+results.
 """
 
 from __future__ import annotations
@@ -31,7 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
         warnings.warn("no document has a quality label: all are kept", stacklevel=2)
         return docs
     model = quality.fit_binary_model(labelled.withColumnRenamed("quality", "label"))
-    return quality.score_quality(docs, model).filter("predicted = 1").select(*docs.columns)
+    return docs.filter(quality.probability(docs["text"], model) >= quality.ACCEPTED_FROM)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,8 +63,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     if not models:
         warnings.warn("no document has a toxicity label: all are kept", stacklevel=2)
         return docs
-    mixed = mixing.mix_domains(docs, models, MIXTURE, repeats=False, limited=["toxic"])
-    return mixed.filter("copies > 0").select(*docs.columns)
+    # The documents' own columns stay apart from those that mixing adds.
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    mixed = mixing.mix_domains(whole, models, MIXTURE, repeats=False, limited=["toxic"])
+    return mixed.filter("copies > 0").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from catalog_analytics.llm import language, queries
 from catalog_analytics.llm.features import PIECE_BYTES, ngram_slots
 from catalog_analytics.llm.licenses import find_licenses, text_paragraphs, unknown_examples
 from catalog_analytics.llm.linear import train
-from catalog_analytics.llm.quality import fit_binary_model, score_quality
+from catalog_analytics.llm.quality import fit_binary_model, score_quality, training_sample
 
 from corpus_rows import ODD_ROWS, document_table
 
@@ -22,6 +22,20 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert found.count() == docs.count() and found.filter("score not between 0 and 1").count() == 0
 
 
+def test_every_text_of_a_two_byte_script_is_in_the_dictionary(spark):
+    letters = "абвгдежзиклмнопрст"
+    # Made-up words, longer than an excerpt, each of one document.
+    rows = [(letters[i % 18] + letters[i // 18 % 18] + letters[i // 324]) * 400 for i in range(language.DICTIONARY_DOCUMENTS)]
+    docs = spark.createDataFrame([(row, "ru", "clash") for row in [*rows, *rows]] + [(None, "ru", ""), ("x", None, "")], "text string, lang string, hash string")
+    found = language.fit_dictionaries(docs)["ru"]
+    excerpts = found.split(b"\n")
+    assert len(excerpts) == len(rows) and len(found) <= language.DICTIONARY_BYTES
+    texts = [row.encode() for row in rows]
+    assert all(any(excerpt in text for text in texts) for excerpt in excerpts)
+    assert language.fit_dictionaries(docs.limit(0)) == {}
+    assert language.identify_language(docs.limit(0), {"ru": found}).count() == 0
+
+
 def test_odd_texts_have_a_defined_language(spark):
     known = {"de": b"der die das und ist nicht ein eine mit auf", "en": b"the and of to is that river runs past"}
     found = language.identify_language(document_table(spark, [*ODD_ROWS, (8, "12345 !?")]), known)
@@ -42,6 +56,13 @@ def test_quality_of_held_out_documents(spark, medium_dir):
     assert found.count() == spark.read.parquet(f"{medium_dir}/documents.parquet").count()
 
 
+def test_copies_leave_room_for_other_texts_in_the_training_sample(spark):
+    # Made-up texts, one of them repeated very often.
+    rows = spark.range(2000).selectExpr("concat('walk ', id, ' past the mill') AS text", "CAST(id % 2 AS INT) AS label")
+    copies = spark.range(100_000).selectExpr("'buy now' AS text", "0 AS label")
+    assert training_sample(rows.unionByName(copies), 8192).count() == 2001
+
+
 def test_quality_scores_of_odd_rows(spark):
     labelled = spark.createDataFrame([("good text here", 1), ("bad bad bad", 0), (None, 0), ("x", None)] * 5, "text string, label int")
     docs = document_table(spark, ODD_ROWS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from catalog_analytics.llm.exact_dedup import duplicate_groups
@@ -24,12 +25,17 @@ def test_each_stage_takes_effect(spark, medium_dir):
         if name == "near_duplicates":
             assert docs.count() == near_duplicates(before).select("component_id").distinct().count()
         if name == "mixing":
-            assert set(r.doc_id for r in docs.collect()) == set(r.doc_id for r in packed_input(before, docs))
+            assert set(docs.collect()) <= set(before.collect())
     assert kept["quality"] < 1000 and docs.select("doc_id").distinct().count() == kept["mixing"]
 
 
-def packed_input(before, docs):
-    return before.join(docs.select("doc_id"), "doc_id", "left_semi").collect()
+def test_document_columns_of_any_name_stay_as_they_are(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    for name in ("score", "predicted", "tokens", "rate", "copies", "posteriors", "id", "_found"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, small_dir)
+        assert after.columns == docs.columns and 0 < after.count() and set(after.collect()) <= set(docs.collect())
 
 
 def test_stages_take_odd_and_empty_tables(spark, small_dir):
