@@ -77,6 +77,7 @@ def pack_documents(
     )
 
 
-def write_buckets(packed: DataFrame, path: str) -> None:
-    """Write packed sequences with one folder per length, so a reader batches equal lengths."""
+def write_buckets(packed: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences with one folder per length, so a reader batches equal lengths, and return them from there."""
     packed.write.partitionBy("length").parquet(path)
+    return packed.sparkSession.read.schema(packed.schema).parquet(path).select(*packed.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.llm import bin_packing, exact_dedup, language, licenses, mixing, packing, phrases, quality, sharding, simhash
 from catalog_analytics.llm.vector_search import top_inner_products
+from catalog_analytics.session import scratch_dir
 
 #: Shares of the mixture by what the labels say of a document.
 DOMAIN_WEIGHTS = {"good": 0.9, "poor": 0.05, "toxic": 0.05}
@@ -106,9 +107,10 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as sequences of at most 1,024 tokens, with a digest of each."""
+    """All documents as sequences of at most 1,024 tokens, stored by length, with a digest of each."""
     packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_json(), longest=1024)
-    return packed.withColumn("tokens", F.crc32("tokens")).withColumnRenamed("tokens", "ids_crc32")
+    stored = packing.write_buckets(packed, scratch_dir(spark, "sequences"))
+    return stored.withColumn("tokens", F.crc32("tokens")).withColumnRenamed("tokens", "ids_crc32")
 
 
 def collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,7 +128,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int, largest_block: int = _LA
     ).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
 
     crowded = keyed.join(sizes.filter(F.col("size") > largest_block), ["pattern", "block"], "left_semi")
-    points = crowded.select("node", "bits").distinct().select("node", F.explode(_ball(F.col("bits"), max_bits // 2)).alias("point"))
+    # Every fingerprint becomes thousands of rows, so few of them are already a task's work.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = crowded.select("node", "bits").distinct().repartition(tasks, "node")
+    points = dealt.select("node", F.explode(_ball(F.col("bits"), max_bits // 2)).alias("point"))
     met = points.groupBy("point").agg(F.min("node").alias("src"), F.collect_list("node").alias("nodes"))
     around = met.filter(F.size("nodes") > 1).select("src", F.explode("nodes").alias("dst")).filter("src != dst").distinct()
     # A key may count as crowded although the first common key of a pair is not; both ways find such a pair.

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_analytics.session import checkpoint_root
+from catalog_analytics.session import checkpoint_root, scratch_dir
 
 #: Queries that one pass over the vectors answers.
 QUERIES_AT_ONCE = 16_384
@@ -132,7 +131,7 @@ def top_inner_products(
     components carry most of the products; these are multiplied first, the
     lengths of the rest bound what is missing (Cauchy-Schwarz), and only
     vectors that can still enter a result are multiplied in full. Queries are
-    sent to the tasks QUERIES_AT_ONCE at a time.
+    sent to the tasks QUERIES_AT_ONCE at a time, and no more are on the driver.
 
     Null vectors, null ids and vectors with a null or non-finite component take
     no part; missing trailing components count as zero. Repeated rows are
@@ -153,13 +152,19 @@ def top_inner_products(
     blocks = -(-queries.count() // QUERIES_AT_ONCE)
     width = size["width"] or 0
     rotation = _rotation(ordered, width) if blocks and width else None
-    found = []
+    # The driver holds one block of queries at a time, so each result is stored before the next block comes.
+    path = scratch_dir(vectors.sparkSession, "inner-products")
+    stored = []
     for i in range(blocks if width else 0):
         block = queries.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i).toArrow().combine_chunks()
         if block.num_rows:
             matrix = _matrix(block.column("parts").combine_chunks(), width)
-            found.append(_search(ordered.select("id", "parts", "length"), block.column("id").to_numpy(), matrix, rotation, k))
-    empty = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
+            found = _search(ordered.select("id", "parts", "length"), block.column("id").to_numpy(), matrix, rotation, k)
+            found.write.parquet(f"{path}/block-{i}")
+            stored.append(f"{path}/block-{i}")
+    scores = "query_id long, vec_id long, score long"
+    spark = vectors.sparkSession
+    found = spark.read.schema(scores).parquet(*stored) if stored else spark.createDataFrame([], scores)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = reduce(DataFrame.unionByName, found, empty).withColumn("rank", F.row_number().over(order))
+    ranked = found.withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

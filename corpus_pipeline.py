@@ -70,8 +70,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of at most 1,024 tokens, each from one document."""
-    return packing.pack_documents(docs, tokenizer_json(), longest=1024)
+    """Training sequences of at most 1,024 tokens, each from one document, stored by length."""
+    packed = packing.pack_documents(docs, tokenizer_json(), longest=1024)
+    return packing.write_buckets(packed, scratch_dir(spark, "sequences"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from catalog_analytics.llm.packing import pack_documents, piece_lengths, write_buckets
@@ -57,9 +58,10 @@ def test_documents_come_back_from_their_sequences(spark, tokenizer, tmp_path):
         assert documents[-1][0] == row.doc_id and len(documents[-1][1]) == row.start
         documents[-1][1].extend(ids)
     assert sorted(documents, key=repr) == wanted
-    write_buckets(packed, str(tmp_path / "packed"))
-    stored = spark.read.parquet(str(tmp_path / "packed"))
-    assert stored.filter("length != length(tokens) / 4").count() == 0 and stored.count() == len(rows)
+    stored = write_buckets(packed, str(tmp_path / "packed"))
+    assert stored.columns == packed.columns and sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
+    lengths = stored.groupBy(F.input_file_name()).agg(F.count_distinct("length").alias("n")).collect()
+    assert lengths and {row.n for row in lengths} == {1}
 
 
 def test_bad_lengths_are_refused_and_an_empty_table_gives_no_sequence(spark):
