@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_analytics.sources.csv_records import csv_records
+
 # Text that the export loader reads as a missing value, matched exactly and
 # case-sensitively (pandas' default NA tokens, plus the empty field).
 MISSING_TOKENS = (
@@ -45,6 +47,14 @@ INTEGER_SHAPE = "^[+-]?[0-9]+$"
 DECIMAL_SHAPE = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+#: Columns that a file may have.
+MOST_COLUMNS = 20_480
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _local(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
 
@@ -113,11 +123,14 @@ def scan_csv(
     Quoted commas, doubled quotes, embedded newlines, trailing backslashes and
     padding are kept; an empty unquoted field is NULL. A record with too few
     or too many fields fails the job unless ``permissive``. ``multi_line``
-    allows newlines inside quoted fields but reads each file in one task;
-    turn it off for large exports with one record per line, which Spark then
-    splits across tasks. With ``parts``, the path is a folder of CSV files that
-    make up one table, and a header with other column names fails the job.
+    allows newlines inside quoted fields; several tasks then read a large file
+    together (``csv_records``), but one task reads each file if ``permissive``.
+    Without it, every line is a record. With ``parts``, the path is a folder of
+    CSV files that make up one table, and a header with other column names fails
+    the job.
     """
+    if multi_line and not permissive:
+        return _scan_records(spark, path, parts)
     reader = (
         spark.read.format("csv")
         .option("header", "true")
@@ -136,6 +149,25 @@ def scan_csv(
     return reader.load(path)
 
 
+def _scan_records(spark: SparkSession, path: str, parts: bool) -> DataFrame:
+    """Text columns of CSV files whose records may span lines."""
+    records = csv_records(spark, path, CSV_GLOB if parts else None)
+    header = records.filter("first").select("record").first()
+    if header is None:
+        raise ValueError(f"no header in {_local(path)}")
+    quoting = {"quote": '"', "escape": '"', "mode": "FAILFAST", "maxColumns": str(MOST_COLUMNS)}
+    n = header["record"].count(",") + 1
+    # More names than fields are read as far as they go.
+    names = spark.createDataFrame([(header["record"],)], "record string").select(
+        F.from_csv("record", ", ".join(f"c{i} string" for i in range(n)), {**quoting, "mode": "PERMISSIVE"}).alias("names")
+    ).first()["names"]
+    columns = [name for name in names if name is not None]
+    fields = F.from_csv("record", ", ".join(f"{_quoted(c)} string" for c in columns), quoting).alias("fields")
+    other = F.raise_error(F.concat(F.lit("another header in "), "file")).cast("boolean")
+    wanted = F.when(~F.col("first"), True).when(F.col("record") == header["record"], False).otherwise(other)
+    return records.filter(wanted).select(fields).select("fields.*")
+
+
 def null_tokens(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Every text value equal to a missing-value token becomes NULL."""
     listed = [t for t in tokens if t != ""]
