@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.operators import marts, quality, staging
 from catalog_analytics.plans.catalog import CATALOG_MODELS_SQL
-from catalog_analytics.sinks.tables import TableStore, publish_view, quote_name
+from catalog_analytics.sinks.tables import TableStore, Version, publish_view, quote_name
 from catalog_analytics.sources.catalog import CATALOG_TABLES
 
 STAGING_VIEWS = (
@@ -49,25 +49,28 @@ def publish_staging_views(spark: SparkSession) -> list[str]:
     return list(STAGING_VIEWS)
 
 
-def mart_frames(spark: SparkSession) -> dict[str, DataFrame]:
-    """The four marts computed from the published staging views."""
-    apps = spark.table("stg_applications")
-    genre_links = spark.table("stg_application_genres")
-    genres = spark.table("stg_genres")
+def mart_frames(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four marts computed from the five staging models."""
+    apps, genre_links, genres = (staged[name] for name in ("stg_applications", "stg_application_genres", "stg_genres"))
     return {
         "mart_releases_over_time": marts.mart_releases_over_time(apps),
         "mart_genre_distribution": marts.mart_genre_distribution(apps, genre_links, genres),
         "mart_genre_trends": marts.mart_genre_trends(apps, genre_links, genres),
-        "mart_publisher_stats": marts.mart_publisher_stats(
-            apps, spark.table("stg_application_publishers"), spark.table("stg_publishers")
-        ),
+        "mart_publisher_stats": marts.mart_publisher_stats(apps, staged["stg_application_publishers"], staged["stg_publishers"]),
     }
 
 
 def write_mart(store: TableStore, name: str, df: DataFrame) -> int:
     """Store one mart as a new version in its layout; returns rows written."""
+    version, rows = prepare_mart(store, name, df)
+    store.publish({name: version})
+    return rows
+
+
+def prepare_mart(store: TableStore, name: str, df: DataFrame) -> tuple[Version, int]:
+    """Write one mart in its layout without showing it yet."""
     partition_by, cluster_by = MART_LAYOUT[name]
-    return store.write(df, name, partition_by=partition_by, cluster_by=cluster_by)
+    return store.prepare(df, name, partition_by=partition_by, cluster_by=cluster_by)
 
 
 def build_models(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -75,18 +78,43 @@ def build_models(spark: SparkSession, store: TableStore) -> DataFrame:
 
     Raw tables that ``store`` holds, loaded now or by an earlier run, are opened first.
 
-    A mart whose rebuild fails raises, and its name keeps reading the
-    previous version. Row counts of views are counted through the views;
+    The marts are published together: if one's rebuild fails or stops, all keep
+    their previous versions. Row counts of views are counted through the views;
     those of marts are observed while they are written.
     """
     report = []
     for view in open_staging_views(spark, store):
         report.append((view, "view", spark.table(view).count()))
-    for name, df in mart_frames(spark).items():
-        report.append((name, "table", write_mart(store, name, df)))
+    built = {name: prepare_mart(store, name, df) for name, df in mart_frames(staged_models(spark)).items()}
+    store.publish({name: version for name, (version, _) in built.items()})
+    report += [(name, "table", rows) for name, (_, rows) in built.items()]
     return spark.createDataFrame(report, BUILD_SCHEMA)
 
 
+def staged_models(spark: SparkSession) -> dict[str, DataFrame]:
+    """The published staging views by name."""
+    return {name: spark.table(name) for name in STAGING_VIEWS}
+
+
+def update_catalog(spark: SparkSession, store: TableStore, new_listings: DataFrame, batch: str) -> bool:
+    """Add newly fetched listings to the stored raw table and refresh all marts, in one step for readers.
+
+    The raw table's new version and the four marts are written first and
+    published together. After a stop at any point, the same call starts over
+    without losing or repeating a row. ``batch`` names the listings; if they
+    were the last ones added, nothing happens and the result is false.
+    """
+    store.load([*(f"raw_{table}" for table in CATALOG_TABLES), *MART_LAYOUT])
+    if store.current("raw_applications").note == batch:
+        return False
+    listings, _ = store.prepare_append(new_listings, "raw_applications", note=batch)
+    open_staging_views(spark, store)
+    staged = staged_models(spark) | {"stg_applications": staging.stg_applications(store.frame("raw_applications", listings))}
+    built = {name: prepare_mart(store, name, df)[0] for name, df in mart_frames(staged).items()}
+    store.publish({"raw_applications": listings, **built})
+    return True
+
+
 def open_staging_views(spark: SparkSession, store: TableStore) -> list[str]:
     """Show the store's raw tables in this session, and the staging views over them."""
     for table in CATALOG_TABLES:
@@ -95,7 +123,11 @@ def open_staging_views(spark: SparkSession, store: TableStore) -> list[str]:
 
 
 def open_models(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
-    """The models that an earlier run built in ``store``, published in this session, by name."""
+    """The models that an earlier run built in ``store``, published in this session, by name.
+
+    All are looked up at one moment, so marts that were published together are found together.
+    """
+    store.load([*(f"raw_{table}" for table in CATALOG_TABLES), *MART_LAYOUT])
     open_staging_views(spark, store)
     for mart in MART_LAYOUT:
         store.open(mart)
@@ -120,7 +152,7 @@ def refresh_releases_mart(spark: SparkSession, store: TableStore, new_rows: Data
     other year's files stay untouched. Returns the stored mart.
     """
     touched = staging.stg_applications(new_rows).select("release_year").distinct()
-    apps = staging.stg_applications(spark.table("raw_applications"))
+    apps = staging.stg_applications(store.read("raw_applications"))
     # ``touched`` has at most one row per calendar year of the staging window.
     recomputed = marts.mart_releases_over_time(apps.join(F.broadcast(touched), "release_year", "left_semi"))
     partition_by, cluster_by = MART_LAYOUT["mart_releases_over_time"]
