@@ -28,7 +28,7 @@ SHARDS = 2
 #: Entries of the table that tells tasks from which scan on a phrase had the least count.
 SLOT_BITS = 24
 #: Words that a task counts before it passes on its sums.
-_WORDS_AT_ONCE = 1 << 21
+_WORDS_AT_ONCE = 1 << 20
 _NEVER = 255
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
