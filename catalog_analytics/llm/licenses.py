@@ -87,16 +87,23 @@ def _kind(family: str) -> str:
     return "gnu" if "gpl-" in family else "cc" if family.startswith("cc-") else family
 
 
-def _fits(family: str, notice: Column) -> Column:
-    """False for a notice that names another version or variant of the licence."""
-    name, _, version = family.rpartition("-")
-    if not version[:1].isdigit():
-        return F.lit(True)
-    fits = F.forall(F.regexp_extract_all(notice, F.lit(VERSION), F.lit(1)), lambda found: found == version.removesuffix(".0"))
-    if _kind(family) in ("gnu", "cc"):
-        for part, words in QUALIFIERS.items():
-            fits &= notice.rlike(words) == F.lit(part in name.split("-"))
-    return fits
+def _known_families(names: list[str]) -> Column:
+    """Per family its name, kind, version and qualifiers, as one constant."""
+    rows = []
+    for name in names:
+        parts = name.split("-")
+        version = parts[-1].removesuffix(".0") if parts[-1][:1].isdigit() else None
+        qualifiers = [F.lit(part) for part in QUALIFIERS if part in parts]
+        qualifiers = F.array(*qualifiers) if qualifiers else F.array().cast("array<string>")
+        rows.append(F.struct(F.lit(name).alias("family"), F.lit(_kind(name)).alias("kind"), F.lit(version).alias("version"), qualifiers.alias("qualifiers")))
+    return F.array(*rows)
+
+
+def _fits(family: Column) -> Column:
+    """False if the notice's ``versions`` or ``qualifiers`` are those of another licence than the family."""
+    same_version = F.forall("versions", lambda found: found == family["version"])
+    same_variant = ~family["kind"].isin("gnu", "cc") | (F.col("qualifiers") == family["qualifiers"])
+    return family["version"].isNull() | (same_version & same_variant)
 
 
 def _word_pairs(text: Column) -> Column:
@@ -116,13 +123,14 @@ def with_similarity(paragraphs: DataFrame) -> DataFrame:
 
     The share is of the shorter of the two, so a notice broken over lines still matches.
     """
-    pairs = _word_pairs(F.col("notice"))
-    shares = []
-    for family, template in TEMPLATES:
-        wanted = _word_pairs(F.lit(template))
-        common = F.size(F.array_intersect("_pairs", wanted))
-        shares.append(F.struct(F.lit(family).alias("family"), (common / F.greatest(F.least(F.size("_pairs"), F.size(wanted)), F.lit(2))).alias("share")))
-    return paragraphs.withColumn("_pairs", pairs).withColumn("similar", F.array(*shares)).drop("_pairs")
+    templates = F.array(*(F.struct(F.lit(family).alias("family"), _word_pairs(F.lit(text)).alias("pairs")) for family, text in TEMPLATES))
+
+    def share(template: Column) -> Column:
+        common = F.size(F.array_intersect("_pairs", template["pairs"]))
+        return common / F.greatest(F.least(F.size("_pairs"), F.size(template["pairs"])), F.lit(2))
+
+    similar = F.transform(templates, lambda template: F.struct(template["family"].alias("family"), share(template).alias("share")))
+    return paragraphs.withColumn("_pairs", _word_pairs(F.col("notice"))).withColumn("similar", similar).drop("_pairs")
 
 
 def _examples() -> list[tuple[str, str]]:
@@ -214,21 +222,24 @@ def find_licenses(
     scored = model.transform(text_paragraphs(texts, "_id", "_text")).select("_id", "paragraph", "notice", chances)
     known = 1 - F.col("chances")[0]
     found = with_similarity(scored.filter((known > 0.5) | F.col("notice").rlike(NOTICE_WORDS)))
-    options = F.array(
-        *(
-            F.struct(
-                F.col("chances")[i].alias("chance"), F.lit(f).alias("family"), F.lit(_kind(f)).alias("kind"), _fits(f, F.col("notice")).alias("fits")
-            )
-            for i, f in enumerate(families)
-            if f != UNKNOWN
-        )
+    named = [F.when(F.col("notice").rlike(words), part) for part, words in QUALIFIERS.items()]
+    told = found.select(
+        "*",
+        F.regexp_extract_all("notice", F.lit(VERSION), F.lit(1)).alias("versions"),
+        F.array_compact(F.array(*named)).alias("qualifiers"),
+    )
+    chances = F.slice("chances", 2, len(families) - 1)
+    options = F.zip_with(
+        chances,
+        _known_families(families[1:]),
+        lambda chance, f: F.struct(chance.alias("chance"), f["family"].alias("family"), f["kind"].alias("kind"), _fits(f).alias("fits")),
     )
     best = F.array_max("options")
     fitting = F.array_max(F.filter("options", lambda x: x["fits"] & (x["kind"] == best["kind"])))
     family = F.when(known >= least, fitting["family"])
     own = F.filter("similar", lambda x: x["family"] == F.col("family"))
     return (
-        found.withColumn("options", options)
+        told.withColumn("options", options)
         .select(
             F.col("_id").alias(id_column),
             "paragraph",
