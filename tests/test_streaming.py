@@ -170,15 +170,15 @@ def test_marts_survive_a_stop_after_any_write(spark, tmp_path, monkeypatch):
 
     schema = spark.createDataFrame([], APP_SCHEMA).schema
     seen, writes = [], [0]
-    publish = TableStore._publish
+    publish = TableStore.publish
 
-    def stopping(self, name, version):
-        publish(self, name, version)
+    def stopping(self, versions):
+        publish(self, versions)
         writes[0] += 1
         if writes[0] in stops:
             raise KeyboardInterrupt
 
-    monkeypatch.setattr(TableStore, "_publish", stopping)
+    monkeypatch.setattr(TableStore, "publish", stopping)
     # Each batch publishes the mart, then the listings; with these stops every write is the last of some attempt.
     stops = {1, 2, 4, 5, 7, 8}
     for number, rows in enumerate(FETCH_BATCHES):
