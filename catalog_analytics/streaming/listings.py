@@ -7,10 +7,10 @@ query is stopped abruptly and restarted from its checkpoint.
 ``CurrentListings`` keeps the newest fetch of every listing as fetches stream
 in. Structured Streaming cannot aggregate over a deduplication whose winner
 changes, so each micro-batch is merged into a stored table with
-``foreachBatch``: the table is partitioned by a hash bucket of ``appid``, and
-a batch rewrites only the buckets it touches. The merge keeps, per appid, the
-row that the batch job ``latest_rows`` would choose over everything seen so
-far. Each merge reports the listings whose current row changed, which
+``foreachBatch``: the table is partitioned by a hash bucket of ``appid``, a
+batch reads only the buckets it touches and stores only the rows it changes,
+beside the older ones. Per appid, the row counts that the batch job
+``latest_rows`` would choose over everything seen so far. Each merge reports the listings whose current row changed, which
 ``streaming.marts`` turns into additive updates of the marts.
 
 A mart is updated before the listings are, and records the batch in the same
@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from catalog_analytics.operators.latest import latest_rows
 from catalog_analytics.session import checkpoint_root
+from catalog_analytics.sinks.latest import MOST_BATCHES
 from catalog_analytics.sinks.tables import TableStore
 
 BUCKET = "_bucket"
@@ -68,12 +69,14 @@ class CurrentListings:
         schema: StructType,
         name: str = "current_listings",
         buckets: int = DEFAULT_BUCKETS,
+        most_batches: int = MOST_BATCHES,
     ):
         checkpoint_root(spark)
         self.spark = spark
         self.store = store
         self.name = name
         self.buckets = buckets
+        self.most_batches = most_batches
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
 
@@ -84,23 +87,32 @@ class CurrentListings:
         """The listings that one batch of fetches changes, and a function that stores them.
 
         There is one row per changed listing with structs ``old`` (NULL for a
-        new listing) and ``new``. Only the hash buckets the batch touches are
-        read and rewritten.
+        new listing) and ``new``. What is written follows the batch; after
+        ``most_batches`` of them the table is written anew without older rows.
         """
         winners = latest_rows(batch.select(*self.columns))
         if self.store.current(self.name) is None:
             new = winners.select(F.lit(None).cast(self.schema).alias("old"), F.struct(*self.columns).alias("new"))
-            return new, lambda: self.store.write(winners.withColumn(BUCKET, self._bucket()), self.name, partition_by=BUCKET)
+            return new, lambda: self._write(winners)
         # ``touched`` holds at most one row per bucket.
         touched = winners.select(self._bucket().alias(BUCKET)).distinct()
-        current = self.store.read(self.name).join(F.broadcast(touched), BUCKET, "left_semi").select(*self.columns)
-        current = current.checkpoint()
-        merged = latest_rows(current.unionByName(winners)).withColumn(BUCKET, self._bucket())
-        ids = winners.select("appid").distinct()
-        old = current.join(ids, "appid", "left_semi").select("appid", F.struct(*self.columns).alias("old"))
-        new = merged.join(ids, "appid", "left_semi").select("appid", F.struct(*self.columns).alias("new"))
-        changes = old.join(new, "appid", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
-        return changes.select("old", "new"), lambda: self.store.overwrite_partitions(merged, self.name, BUCKET)
+        stored = self.store.read(self.name).join(F.broadcast(touched), BUCKET, "left_semi").select(*self.columns)
+        current = latest_rows(stored.join(winners, "appid", "left_semi"))
+        old = current.select("appid", F.struct(*self.columns).alias("old"))
+        new = latest_rows(current.unionByName(winners)).select("appid", F.struct(*self.columns).alias("new"))
+        changes = new.join(old, "appid", "left").where(~F.col("old").eqNullSafe(F.col("new"))).select("old", "new").checkpoint()
+        return changes, lambda: self._add(changes.select("new.*"))
+
+    def _write(self, rows: DataFrame) -> None:
+        self.store.write(rows.withColumn(BUCKET, self._bucket()), self.name, partition_by=BUCKET)
+
+    def _add(self, rows: DataFrame) -> None:
+        # One file per bucket.
+        version, added = self.store.prepare_append(rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET), self.name)
+        if added:
+            self.store.publish({self.name: version})
+            if len(version.folders) > self.most_batches:
+                self._write(self.rows())
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Store one batch of fetches and return what it changed; merged a second time, nothing."""
@@ -109,7 +121,7 @@ class CurrentListings:
         return changes
 
     def rows(self) -> DataFrame:
-        return self.store.read(self.name).select(*self.columns)
+        return latest_rows(self.store.read(self.name).select(*self.columns))
 
 
 def maintain_current(

@@ -59,6 +59,9 @@ JOBS = [
     (insights.company_directory, insights.COMPANY_DIRECTORY_SQL),
     (insights.genre_keywords, insights.GENRE_KEYWORDS_SQL),
     (insights.listing_history, insights.LISTING_HISTORY_SQL),
+    (insights.sale_calendar, insights.SALE_CALENDAR_SQL),
+    (insights.drilldown_totals, insights.DRILLDOWN_TOTALS_SQL),
+    (insights.match_addons, insights.MATCH_ADDONS_SQL),
     (storage.listings_quarantine, storage.LISTINGS_QUARANTINE_SQL),
     (dashboard.dashboard_from_store, dashboard.DASHBOARD_FROM_STORE_SQL),
     (checks.check_unique, checks.CHECK_UNIQUE_SQL),

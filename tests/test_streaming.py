@@ -70,6 +70,24 @@ def test_current_listings_equal_latest_over_everything_seen(spark, tmp_path):
     assert sorted(reopened.rows().collect(), key=repr) == sorted(current.rows().collect(), key=repr)
 
 
+def test_stored_bytes_follow_the_batch_until_older_rows_are_left_out(spark, tmp_path):
+    def stored():
+        return sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/tables/**/*.parquet", recursive=True))
+
+    store = TableStore(spark, str(tmp_path))
+    current = listings.CurrentListings(spark, store, schema_of(spark), buckets=4, most_batches=3)
+    rows = [(i, f"made-up listing {i * 7919 % 10007}", float(i), T0) for i in range(20000)]
+    current.merge(spark.createDataFrame(rows, SCHEMA))
+    table = stored()
+    for hour in (1, 2, 3):
+        before = stored()
+        current.merge(spark.createDataFrame([(i, "new", 1.0, T0 + dt.timedelta(hours=hour)) for i in range(8)], SCHEMA))
+        if hour < 3:
+            assert stored() - before < table / 10
+    assert len(store.current("current_listings").folders) == 1
+    assert current.rows().count() == len(rows) and current.rows().where("name = 'new'").count() == 8
+
+
 def brute_changes(rows):
     history = {}
     for appid, _name, price, at in set(rows):
@@ -179,8 +197,8 @@ def test_marts_survive_a_stop_after_any_write(spark, tmp_path, monkeypatch):
             raise KeyboardInterrupt
 
     monkeypatch.setattr(TableStore, "publish", stopping)
-    # Each batch publishes the mart, then the listings; with these stops every write is the last of some attempt.
-    stops = {1, 2, 4, 5, 7, 8}
+    # Each batch publishes the mart, then the listings; every write is the last of some attempt.
+    stops = {1, 2, 3, 4, 5, 6}
     for number, rows in enumerate(FETCH_BATCHES):
         seen += rows
         for _attempt in range(3):
