@@ -46,6 +46,9 @@ BOOLEAN_SHAPE = "^(True|False|true|false|TRUE|FALSE)$"
 INTEGER_SHAPE = "^[+-]?[0-9]+$"
 DECIMAL_SHAPE = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# What a value may be, as bits, so that those of a whole column add up to one number.
+BOOLEAN, INTEGER, LONG_INTEGER, DECIMAL, TEXT = 1, 2, 4, 8, 16
+
 
 #: Columns that a file may have.
 MOST_COLUMNS = 20_480
@@ -181,24 +184,42 @@ def null_tokens(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     )
 
 
-def _all_match(c: Column, shape: str) -> Column:
-    return F.coalesce(F.bool_and(c.isNull() | c.rlike(shape)), F.lit(True))
+def _kind(value: Column) -> Column:
+    """One bit that tells what a text value is; NULL for NULL."""
+    # A number starts with a sign, a point or a digit, all of which sort before ":". So other text needs no pattern.
+    number = (
+        F.when(value >= ":", F.when((F.length(value) <= 7) & value.rlike(BOOLEAN_SHAPE), BOOLEAN).otherwise(TEXT))
+        .when(value.rlike(INTEGER_SHAPE), F.when(value.try_cast("bigint").isNotNull(), INTEGER).otherwise(LONG_INTEGER))
+        .when(value.rlike(DECIMAL_SHAPE), DECIMAL)
+        .otherwise(TEXT)
+    )
+    return F.when(value.isNotNull(), number)
 
 
 def type_flags(df: DataFrame) -> DataFrame:
     """One row of per-column flags: NULL count and whether all values fit each type."""
-    aggs = []
-    for i, c in enumerate(df.columns):
-        col = F.col(c)
-        aggs += [
-            F.count_if(col.isNull()).alias(f"n{i}"),
-            F.count(col).alias(f"v{i}"),
-            _all_match(col, BOOLEAN_SHAPE).alias(f"b{i}"),
-            _all_match(col, INTEGER_SHAPE).alias(f"i{i}"),
-            F.coalesce(F.bool_and(col.isNull() | col.try_cast("bigint").isNotNull()), F.lit(True)).alias(f"f{i}"),
-            _all_match(col, DECIMAL_SHAPE).alias(f"d{i}"),
+    kinds = df.select(*[_kind(F.col(c)).alias(f"k{i}") for i, c in enumerate(df.columns)])
+    n = len(df.columns)
+    seen = kinds.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(f"k{i}").alias(f"v{i}") for i in range(n)],
+        *[F.coalesce(F.bit_or(f"k{i}"), F.lit(0)).alias(f"k{i}") for i in range(n)],
+    )
+
+    def only(i: int, kinds: int) -> Column:
+        return F.col(f"k{i}").bitwiseAND(F.lit(~kinds)) == 0
+
+    flags = []
+    for i in range(n):
+        flags += [
+            (F.col("rows") - F.col(f"v{i}")).alias(f"n{i}"),
+            F.col(f"v{i}"),
+            only(i, BOOLEAN).alias(f"b{i}"),
+            only(i, INTEGER | LONG_INTEGER).alias(f"i{i}"),
+            only(i, INTEGER).alias(f"f{i}"),
+            only(i, INTEGER | LONG_INTEGER | DECIMAL).alias(f"d{i}"),
         ]
-    return df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    return seen.select("rows", *flags)
 
 
 def choose_types(columns, flags) -> list[tuple[str, str, int]]:

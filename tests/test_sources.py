@@ -162,3 +162,13 @@ def test_a_part_file_that_does_not_fit_leaves_the_table_as_it_was(spark, tmp_pat
     with pytest.raises(FileNotFoundError, match="genres"):
         lake.ingest_parts(spark, landing, lake_root, store, ["genres"])
     assert store.read("raw_prices").count() == 1
+
+
+def test_types_are_chosen_from_one_number_per_column(spark):
+    rows = [("true", "1", "1", "+1", "-.5e3", "x", None), ("False", "99999999999999999999", "2.", "-2", "7", "1", None)]
+    df = spark.createDataFrame(rows, "a STRING, b STRING, c STRING, d STRING, e STRING, f STRING, g STRING")
+    flags = csv_files.type_flags(df)
+    kinds = [(kind, nulls) for _, kind, nulls in csv_files.choose_types(df.columns, flags.first())]
+    assert kinds == [("boolean", 0), ("string", 0), ("double", 0), ("bigint", 0), ("double", 0), ("string", 0), ("double", 2)]
+    # No value is matched against the patterns more than once.
+    assert flags._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 3 * len(df.columns)
