@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalog_analytics.operators.quarantine import split_listings
 from catalog_analytics.plans import marts as mart_jobs
 from catalog_analytics.plans.models import MART_LAYOUT
 from catalog_analytics.session import scratch_dir
-from catalog_analytics.sinks.tables import TableStore
+from catalog_analytics.sinks.tables import TableStore, quote_name
 from catalog_analytics.sources.catalog import CATALOG_TABLES, read_table
 from catalog_analytics.sources.lake import read_raw, write_raw
 
@@ -19,7 +20,12 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when both hold the same rows as multisets under the same column names and types."""
     if a.schema.simpleString() != b.schema.simpleString():
         return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    count = "_count"
+    while count in a.columns:
+        count += "_"
+    # Rows of one side count up and those of the other down, so that one shuffle compares both ways.
+    both = a.withColumn(count, F.lit(1)).union(b.withColumn(count, F.lit(-1)))
+    return both.groupBy(*[quote_name(c) for c in a.columns]).agg(F.sum(count).alias(count)).where(F.col(count) != 0).isEmpty()
 
 
 def lake_roundtrip(spark: SparkSession, tables: dict[str, DataFrame], lake: str) -> DataFrame:

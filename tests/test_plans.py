@@ -58,3 +58,16 @@ def test_only_bounded_sides_are_broadcast_by_hint(spark, small_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_stored_rows_are_compared_both_ways(spark):
+    from catalog_analytics.plans.storage import same_rows
+
+    def rows(*values):
+        return spark.createDataFrame(values, "`a.b` BIGINT, _count STRING")
+
+    once = rows((1, "x"), (2, None))
+    assert same_rows(once, rows((2, None), (1, "x"))) and same_rows(rows(), rows())
+    for other in (rows((1, "x")), rows((1, "x"), (2, None), (2, None)), rows((1, "x"), (2, "y"))):
+        assert not same_rows(once, other) and not same_rows(other, once)
+    assert same_rows(once, once) and once.groupBy().count().first()[0] == 2
