@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_analytics.sources.csv_records import csv_records
+from catalog_analytics.sources.csv_records import csv_records, first_record
 
 # Text that the export loader reads as a missing value, matched exactly and
 # case-sensitively (pandas' default NA tokens, plus the empty field).
@@ -154,21 +154,21 @@ def scan_csv(
 
 def _scan_records(spark: SparkSession, path: str, parts: bool) -> DataFrame:
     """Text columns of CSV files whose records may span lines."""
-    records = csv_records(spark, path, CSV_GLOB if parts else None)
-    header = records.filter("first").select("record").first()
+    glob = CSV_GLOB if parts else None
+    header = first_record(spark, path, glob)
     if header is None:
         raise ValueError(f"no header in {_local(path)}")
     quoting = {"quote": '"', "escape": '"', "mode": "FAILFAST", "maxColumns": str(MOST_COLUMNS)}
-    n = header["record"].count(",") + 1
+    n = header.count(",") + 1
     # More names than fields are read as far as they go.
-    names = spark.createDataFrame([(header["record"],)], "record string").select(
+    names = spark.createDataFrame([(header,)], "record string").select(
         F.from_csv("record", ", ".join(f"c{i} string" for i in range(n)), {**quoting, "mode": "PERMISSIVE"}).alias("names")
     ).first()["names"]
     columns = [name for name in names if name is not None]
     fields = F.from_csv("record", ", ".join(f"{_quoted(c)} string" for c in columns), quoting).alias("fields")
     other = F.raise_error(F.concat(F.lit("another header in "), "file")).cast("boolean")
-    wanted = F.when(~F.col("first"), True).when(F.col("record") == header["record"], False).otherwise(other)
-    return records.filter(wanted).select(fields).select("fields.*")
+    wanted = F.when(~F.col("first"), True).when(F.col("record") == header, False).otherwise(other)
+    return csv_records(spark, path, glob).filter(wanted).select(fields).select("fields.*")
 
 
 def null_tokens(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:

@@ -94,6 +94,30 @@ def _quotes(text: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"')))
 
 
+def _lines(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
+    reader = spark.read.option("lineSep", "\n")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
+    )
+
+
+def _text(record: Column) -> Column:
+    """A record without byte-order mark and carriage returns at line ends."""
+    unix = F.when(F.endswith(record, F.lit("\r")), F.replace(F.rtrim(record, F.lit("\r")), F.lit("\r\n"), F.lit("\n")))
+    return F.ltrim(F.coalesce(unix, record), F.lit("\ufeff"))
+
+
+def first_record(spark: SparkSession, path: str, glob: str | None = None) -> str | None:
+    """The first record of one of the files, or None if all are empty."""
+    top = _lines(spark, path, glob).filter("block = 0").select(_text(F.col("value")).alias("record")).first()
+    if top and (not top["record"] or top["record"].count('"') % 2):
+        # It is empty or goes on in the next line.
+        top = csv_records(spark, path, glob).filter("first").select("record").first()
+    return top and top["record"]
+
+
 def csv_records(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """One row per record of the CSV file or folder at ``path``: ``file``, ``first`` (the file's first one) and ``record``.
 
@@ -103,31 +127,32 @@ def csv_records(spark: SparkSession, path: str, glob: str | None = None) -> Data
     byte-order mark is dropped. The tasks that read a file follow
     ``spark.sql.files.maxPartitionBytes``. A quote that is never closed fails the job.
     """
-    reader = spark.read.option("lineSep", "\n")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    lines = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
-    )
+    lines = _lines(spark, path, glob)
     blocks = lines.groupBy("file", "block").agg(F.sum(_quotes("value")).alias("quotes"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inside = blocks.select("file", "block", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("inside"))
-    # One short row per block of up to 128 MB; only blocks that start inside quotes are listed.
-    open_blocks = {(row["file"], row["block"]) for row in inside.filter("inside").collect()}
-    listed = F.array(*(F.struct(F.lit(file).alias("file"), F.lit(block).cast("long").alias("block")) for file, block in sorted(open_blocks)))
-    starts_inside = F.array_contains(listed, F.struct("file", "block")) if open_blocks else F.lit(False)
-    texts = lines.withColumn("inside", starts_inside).mapInArrow(_join_lines, RECORDS)
+    so_far = F.sum("quotes").over(Window.partitionBy("file").orderBy("block"))
+    states = blocks.select("file", "block", ((so_far - F.col("quotes")) % 2 == 1).alias("inside"), (so_far % 2 == 1).alias("goes_on"))
+    # One short row per block of up to 128 MB; only blocks that start or end inside quotes are listed.
+    cut = [(row["file"], row["block"], row["inside"]) for row in states.filter("inside OR goes_on").collect()]
+
+    def among(places: list[tuple[str, int]]) -> Column:
+        listed = F.array(*(F.struct(F.lit(file).alias("file"), F.lit(block).cast("long").alias("block")) for file, block in sorted(places)))
+        return F.array_contains(listed, F.struct("file", "block")) if places else F.lit(False)
+
+    lines = lines.withColumn("inside", among([(file, block) for file, block, inside in cut if inside]))
+    whole = lines.mapInArrow(_join_lines, RECORDS).filter(F.col("place") == WHOLE).select("file", "first", "record")
+    if cut:
+        whole = whole.unionByName(_stitched(lines.filter(among([(file, block) for file, block, _ in cut]))))
+    return whole.select("file", "first", _text(F.col("record")).alias("record")).filter("record != ''")
+
 
+def _stitched(lines: DataFrame) -> DataFrame:
+    """The records that cross the ends of blocks, from the lines of these blocks."""
+    fragments = lines.mapInArrow(_join_lines, RECORDS).filter(F.col("place") != WHOLE)
     so_far = Window.partitionBy("file").orderBy("block", "place")
-    fragments = texts.filter(F.col("place") != WHOLE).withColumn("number", F.sum((F.col("place") == STARTS).cast("int")).over(so_far))
+    numbered = fragments.withColumn("number", F.sum((F.col("place") == STARTS).cast("int")).over(so_far))
     parts = F.array_sort(F.collect_list(F.struct("block", "place", "record")))
-    stitched = fragments.groupBy("file", "number").agg(
+    records = numbered.groupBy("file", "number").agg(
         F.max("first").alias("first"), F.array_join(F.transform(parts, lambda part: part["record"]), "\n").alias("record")
     )
     unclosed = F.raise_error(F.concat(F.lit("malformed record: a quote is never closed in "), "file")).cast("string")
-    closed = F.when(_quotes("record") % 2 == 0, F.col("record")).otherwise(unclosed)
-    whole = texts.filter(F.col("place") == WHOLE).select("file", "first", "record")
-    records = whole.unionByName(stitched.select("file", "first", closed.alias("record")))
-    unix = F.when(F.endswith("record", F.lit("\r")), F.replace(F.rtrim("record", F.lit("\r")), F.lit("\r\n"), F.lit("\n")))
-    text = F.ltrim(F.coalesce(unix, "record"), F.lit("\ufeff"))
-    return records.select("file", "first", text.alias("record")).filter("record != ''")
+    return records.select("file", "first", F.when(_quotes("record") % 2 == 0, F.col("record")).otherwise(unclosed).alias("record"))

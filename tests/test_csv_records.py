@@ -57,3 +57,10 @@ def test_a_wrong_field_count_fails(spark, small_blocks, tmp_path, bad):
     (tmp_path / "one.csv").write_text(written([("a", "b"), *[("1", "two\nlines")] * 1000]) + bad + "\n" + "1,2\n" * 2000)
     with pytest.raises(Exception, match="(?i)malformed|record"):
         scan_csv(spark, str(tmp_path / "one.csv")).collect()
+
+
+def test_a_file_whose_blocks_hold_whole_records_is_joined_once(spark, small_blocks, tmp_path):
+    (tmp_path / "one.csv").write_text(written([("a", "b"), *[("1", 'a "quoted", word')] * 1000]))
+    records = csv_records(spark, str(tmp_path / "one.csv"))
+    assert records.count() == 1001
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
