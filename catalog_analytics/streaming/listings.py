@@ -94,14 +94,20 @@ class CurrentListings:
         if self.store.current(self.name) is None:
             new = winners.select(F.lit(None).cast(self.schema).alias("old"), F.struct(*self.columns).alias("new"))
             return new, lambda: self._write(winners)
+        changes = self._changed(batch, winners).checkpoint()
+        return changes, lambda: self._add(changes.select("new.*"))
+
+    def _changed(self, batch: DataFrame, winners: DataFrame) -> DataFrame:
+        """Stored and new row of each listing that the batch changes."""
+        # The ids alone find the stored rows, so the batch's whole rows are shuffled only to choose the winners.
+        fetched = batch.select("appid").distinct()
         # ``touched`` holds at most one row per bucket.
-        touched = winners.select(self._bucket().alias(BUCKET)).distinct()
+        touched = fetched.select(self._bucket().alias(BUCKET)).distinct()
         stored = self.store.read(self.name).join(F.broadcast(touched), BUCKET, "left_semi").select(*self.columns)
-        current = latest_rows(stored.join(winners, "appid", "left_semi"))
+        current = latest_rows(stored.join(fetched, "appid", "left_semi"))
         old = current.select("appid", F.struct(*self.columns).alias("old"))
         new = latest_rows(current.unionByName(winners)).select("appid", F.struct(*self.columns).alias("new"))
-        changes = new.join(old, "appid", "left").where(~F.col("old").eqNullSafe(F.col("new"))).select("old", "new").checkpoint()
-        return changes, lambda: self._add(changes.select("new.*"))
+        return new.join(old, "appid", "left").where(~F.col("old").eqNullSafe(F.col("new"))).select("old", "new")
 
     def _write(self, rows: DataFrame) -> None:
         self.store.write(rows.withColumn(BUCKET, self._bucket()), self.name, partition_by=BUCKET)

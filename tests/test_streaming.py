@@ -243,3 +243,13 @@ def test_hourly_counts_keep_all_fetches_of_an_export_in_any_order(spark, tmp_pat
         query.awaitTermination()
         assert changes.dropped_fetches(query) == 0
         assert sum(r.n_fetches for r in store.read("w").collect()) == len(rows)
+
+
+def test_a_batch_is_ranked_once_to_find_its_changes(spark, tmp_path):
+    current = listings.CurrentListings(spark, TableStore(spark, f"{tmp_path}/warehouse"), schema_of(spark), buckets=4)
+    current.merge(spark.createDataFrame(BATCHES[0], SCHEMA))
+    batch = spark.createDataFrame(BATCHES[1], SCHEMA)
+    changed = current._changed(batch, latest_rows(batch))
+    assert {(r.old and r.old.mat_final_price, r.new.appid) for r in changed.collect()} == {(100.0, 1), (None, 3)}
+    # The batch, its stored listings (read for ``old`` and ``new``) and both together.
+    assert changed._jdf.queryExecution().optimizedPlan().toString().count("Window [row_number()") == 4
