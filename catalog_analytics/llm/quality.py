@@ -19,25 +19,42 @@ TRAINING_DOCUMENTS = 8192
 ACCEPTED_FROM = 0.7
 
 
-def training_sample(labelled: DataFrame, most: int) -> DataFrame:
+def training_sample(labelled: DataFrame, most: int, docs: DataFrame | None = None) -> DataFrame:
     """At most ``most`` rows of a table with ``text`` and ``label``, those with the smallest text hashes.
 
     That is as good as random and the same in every run. A text repeated with
     its label is taken once, so copies cannot fill the sample. Counting the
     different texts first lets a filter leave out most others before the sort.
+
+    With ``docs``, a table with ``doc_id`` and ``text``, ``labelled`` has
+    ``doc_id`` in place of ``text``. The rows are then chosen by hashes alone,
+    and no other text is shuffled.
     """
-    rows = labelled.filter("label is not null").select("text", "label", F.xxhash64("text").alias("hash"))
+    rows = labelled.filter("label is not null")
+    if docs is None:
+        rows = rows.select("text", "label", F.xxhash64("text").alias("hash"))
+    else:
+        hashed = docs.select("doc_id", F.xxhash64("text").alias("hash"))
+        rows = hashed.join(rows.select("doc_id", "label"), "doc_id")
     different = rows.agg(F.approx_count_distinct("hash")).first()[0]
     share = min(1.0, 2 * most / max(1, different))
     near = rows.filter(F.pmod("hash", F.lit(1 << 30)) <= int(share * (1 << 30))).dropDuplicates(["hash", "label"])
-    return near.orderBy(F.pmod("hash", F.lit(1 << 30)), "hash", "label").limit(most).select("text", "label")
-
-
-def fit_models(labelled: DataFrame, classes: Sequence, most: int = TRAINING_DOCUMENTS) -> dict[object, LinearModel]:
+    order = [F.pmod("hash", F.lit(1 << 30)), "hash", "label"]
+    chosen = near.orderBy(*order).limit(most)
+    if docs is not None:
+        # A document may come twice, so its text is taken once more.
+        texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+        chosen = texts.join(F.broadcast(chosen), ["doc_id", "hash"]).dropDuplicates(["hash", "label"]).orderBy(*order).limit(most)
+    return chosen.select("text", "label")
+
+
+def fit_models(
+    labelled: DataFrame, classes: Sequence, most: int = TRAINING_DOCUMENTS, docs: DataFrame | None = None
+) -> dict[object, LinearModel]:
     """For each class a model that tells its texts from all others.
 
-    ``labelled`` has columns ``text`` and ``label``; rows without a label are
-    left out. Training takes a bounded sample (``training_sample``) in one
+    ``labelled`` has columns ``text`` and ``label``, or ``doc_id`` and ``label``
+    if ``docs`` has the texts; rows without a label are left out. Training takes a bounded sample (``training_sample``) in one
     task, and only weights other than zero come back. With no labelled row
     every text gets 0.5.
     """
@@ -58,7 +75,7 @@ def fit_models(labelled: DataFrame, classes: Sequence, most: int = TRAINING_DOCU
                 }
             )
 
-    fitted = training_sample(labelled, most).coalesce(1).mapInArrow(fit, "model long, slot long, weight double").toArrow()
+    fitted = training_sample(labelled, most, docs).coalesce(1).mapInArrow(fit, "model long, slot long, weight double").toArrow()
     model, slot, weight = (fitted.column(name).to_numpy() for name in fitted.column_names)
     models = {}
     for place, name in enumerate(classes):
@@ -69,9 +86,9 @@ def fit_models(labelled: DataFrame, classes: Sequence, most: int = TRAINING_DOCU
     return models
 
 
-def fit_binary_model(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LinearModel:
+def fit_binary_model(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, docs: DataFrame | None = None) -> LinearModel:
     """A model of the probability that ``label`` is 1 rather than 0; see ``fit_models``."""
-    return fit_models(labelled, [1], most)[1]
+    return fit_models(labelled, [1], most, docs)[1]
 
 
 def probability(text: Column, model: LinearModel) -> Column:

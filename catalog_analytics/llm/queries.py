@@ -88,7 +88,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").filter(_fold(4) != 2)
-    model = quality.fit_binary_model(labelled_documents(docs, labels).withColumnRenamed("quality", "label"))
+    model = quality.fit_binary_model(labels.withColumnRenamed("quality", "label"), docs=docs)
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
 

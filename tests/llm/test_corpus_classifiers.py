@@ -63,6 +63,14 @@ def test_copies_leave_room_for_other_texts_in_the_training_sample(spark):
     assert training_sample(rows.unionByName(copies), 8192).count() == 2001
 
 
+def test_texts_looked_up_by_document_give_the_same_training_sample(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('text ', id div 2) as text")
+    docs = docs.unionByName(docs.limit(50))
+    labels = spark.range(0, 4000, 3).selectExpr("id as doc_id", "if(id % 9 = 0, null, id % 2) as label")
+    found = training_sample(labels, 100, docs)
+    assert found.collect() == training_sample(docs.join(labels, "doc_id"), 100).collect()
+
+
 def test_quality_scores_of_odd_rows(spark):
     labelled = spark.createDataFrame([("good text here", 1), ("bad bad bad", 0), (None, 0), ("x", None)] * 5, "text string, label int")
     docs = document_table(spark, ODD_ROWS)
