@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -63,11 +64,14 @@ def text_encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
-#: How a tokenizer of lower-case words cuts a word of ASCII characters.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\r\f\va-z0-9]+")
+_LATIN = "a-z\u00df-\u00f6\u00f8-\u024f"
+#: Lower-case words of ASCII and Latin letters and common punctuation, which every normal form leaves as they are.
+LATIN_WORD = re.compile(f"[\x00-\x7f{_LATIN}\u00a1\u00ab\u00bb\u00bf\u2010-\u2027]*")
+#: How a tokenizer of lower-case words cuts them.
+LATIN_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^ \t\n\r\f\v0-9{_LATIN}]+")
 
 
-class WordEncoder:
+class WordEncoder(dict[str, bytes]):
     """Encodes whole texts with a tokenizer of lower-case words, whose tokens never reach across a space.
 
     Texts are cut at spaces and line ends, and the ids of each word are kept
@@ -78,25 +82,22 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, most: int = 1 << 19):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._encoding = _encoding(tokenizer_json, pattern="[^ ]+ ", word_end="</w>")
-        self._words: dict[str, bytes] = {}
         self._most = most
 
-    def _word_bytes(self, word: str) -> bytes:
-        if word.isascii() and "<|" not in word:
-            ids = self._encoding.encode_ordinary(" ".join(ASCII_PIECES.findall(word.lower())) + " ")
+    def __missing__(self, word: str) -> bytes:
+        lower = word.lower()
+        if LATIN_WORD.fullmatch(lower) and "<|" not in word:
+            ids = self._encoding.encode_ordinary(" ".join(LATIN_PIECES.findall(lower)) + " ")
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if len(self) >= self._most:
+            self.clear()
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def token_bytes(self, text: str | None) -> bytes:
         """The ids of a text as flat integers; none for a null or blank one."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = {word for word in words if word not in self._words}
-        if len(self._words) + len(new) > self._most:
-            self._words.clear()
-            new = set(words)
-        self._words.update((word, self._word_bytes(word)) for word in new)
-        return b"".join(map(self._words.__getitem__, words))
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)

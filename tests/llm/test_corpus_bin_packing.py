@@ -97,3 +97,12 @@ def test_an_empty_table_gives_no_sequence(spark):
     assert pack_whole_documents(document_table(spark, []), tokenizer_json(WORDS)).count() == 0
     with pytest.raises(ValueError, match="longest"):
         pack_whole_documents(document_table(spark, []), tokenizer_json(WORDS), longest=0)
+
+
+def test_latin_words_are_cut_without_the_general_tokenizer(tokenizer, monkeypatch):
+    encoder = WordEncoder(tokenizer_json(WORDS), most=3)
+    text = "Ärger über “Café-Crème”…\nl’été n’est 42× señor's ¿qué? Ärger"
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    words = [word for word in text.split() if "×" not in word]
+    expected = [token for word in words for token in tokenizer.encode(word, add_special_tokens=False).ids]
+    assert np.frombuffer(encoder.token_bytes(" ".join(words)), "<u4").tolist() == expected
