@@ -19,15 +19,17 @@ STEPS = 30
 TOLERANCE = 1e-4
 
 
-def fit_domains(labelled: DataFrame) -> dict[str, LinearModel]:
-    """A classifier per domain from a table with columns ``text`` and ``domain``.
+def fit_domains(labelled: DataFrame, docs: DataFrame | None = None) -> dict[str, LinearModel]:
+    """A classifier per domain from a table with columns ``text`` and ``domain``, or ``doc_id`` and ``domain``.
 
-    Rows without a domain are left out. All models are trained on one bounded
+    In the latter case ``docs`` has the texts by ``doc_id``. Rows without a
+    domain or a document are left out. All models are trained on one bounded
     sample, as in ``fit_models``.
     """
-    rows = labelled.filter("domain is not null").select("text", F.col("domain").alias("label"))
-    names = sorted(row["label"] for row in rows.select("label").distinct().collect())
-    return fit_models(rows, names)
+    rows = labelled.filter("domain is not null").select("text" if docs is None else "doc_id", F.col("domain").alias("label"))
+    known = rows if docs is None else rows.join(docs.select("doc_id"), "doc_id", "left_semi")
+    names = sorted(row["label"] for row in known.select("label").distinct().collect())
+    return fit_models(rows, names, docs=docs)
 
 
 def domain_posteriors(docs: DataFrame, models: Mapping[str, LinearModel], text_column: str = "text") -> DataFrame:

@@ -79,11 +79,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of labelled documents with ``quality`` and ``toxic``."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality", "toxic"), "doc_id")
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents")
@@ -97,7 +92,7 @@ def mixed_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Rates that give good, poor and toxic text fixed shares of the corpus's tokens."""
     docs = _table(spark, folder, "documents")
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    models = mixing.fit_domains(labelled_documents(docs, _table(spark, folder, "labels")).withColumn("domain", domain))
+    models = mixing.fit_domains(_table(spark, folder, "labels").withColumn("domain", domain), docs)
     return mixing.mix_domains(docs.select("doc_id", "text"), models, DOMAIN_WEIGHTS).drop("text")
 
 

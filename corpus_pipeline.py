@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.llm import exact_dedup, mixing, packing, quality, simhash
-from catalog_analytics.llm.queries import labelled_documents, tokenizer_json
+from catalog_analytics.llm.queries import tokenizer_json
 from catalog_analytics.session import scratch_dir
 
 #: Shares of the mixture that ordinary and toxic text get; toxic text at most.
@@ -32,11 +32,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Without a labelled one there is nothing to judge by, and all are kept.
     """
-    labelled = labelled_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    if labelled.filter("quality is not null").isEmpty():
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter("quality is not null")
+    if labels.join(docs.select("doc_id"), "doc_id", "left_semi").isEmpty():
         warnings.warn("no document has a quality label: all are kept", stacklevel=2)
         return docs
-    model = quality.fit_binary_model(labelled.withColumnRenamed("quality", "label"))
+    model = quality.fit_binary_model(labels.withColumnRenamed("quality", "label"), docs=docs)
     return docs.filter(quality.probability(docs["text"], model) >= quality.ACCEPTED_FROM)
 
 
@@ -57,9 +57,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Without a labelled document all are kept.
     """
-    labelled = labelled_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "ordinary")
-    models = mixing.fit_domains(labelled.withColumn("domain", domain))
+    models = mixing.fit_domains(labels.withColumn("domain", domain), docs)
     if not models:
         warnings.warn("no document has a toxicity label: all are kept", stacklevel=2)
         return docs
