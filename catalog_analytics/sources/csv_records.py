@@ -5,6 +5,8 @@ before it. So each block of a file is read twice: first its quotes are counted,
 and the counts before a block tell whether it starts inside quotes; then its
 lines are joined to records. A record that crosses into the next blocks comes
 as one fragment from each, and the few fragments are put together at the end.
+Where no line of a file opens or closes a quotation, as in most exports of
+numbers, its lines are the records and need no joining.
 """
 
 from __future__ import annotations
@@ -128,18 +130,24 @@ def csv_records(spark: SparkSession, path: str, glob: str | None = None) -> Data
     ``spark.sql.files.maxPartitionBytes``. A quote that is never closed fails the job.
     """
     lines = _lines(spark, path, glob)
-    blocks = lines.groupBy("file", "block").agg(F.sum(_quotes("value")).alias("quotes"))
+    quotes = _quotes("value")
+    blocks = lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes"), F.max(quotes % 2 == 1).alias("joins"))
     so_far = F.sum("quotes").over(Window.partitionBy("file").orderBy("block"))
-    states = blocks.select("file", "block", ((so_far - F.col("quotes")) % 2 == 1).alias("inside"), (so_far % 2 == 1).alias("goes_on"))
-    # One short row per block of up to 128 MB; only blocks that start or end inside quotes are listed.
-    cut = [(row["file"], row["block"], row["inside"]) for row in states.filter("inside OR goes_on").collect()]
+    states = blocks.select("file", "block", "joins", ((so_far - F.col("quotes")) % 2 == 1).alias("inside"), (so_far % 2 == 1).alias("goes_on"))
+    # One short row per block of up to 128 MB.
+    joined = states.filter("joins OR inside").collect()
+    cut = [(row["file"], row["block"], row["inside"]) for row in joined if row["inside"] or row["goes_on"]]
 
     def among(places: list[tuple[str, int]]) -> Column:
         listed = F.array(*(F.struct(F.lit(file).alias("file"), F.lit(block).cast("long").alias("block")) for file, block in sorted(places)))
         return F.array_contains(listed, F.struct("file", "block")) if places else F.lit(False)
 
     lines = lines.withColumn("inside", among([(file, block) for file, block, inside in cut if inside]))
-    whole = lines.mapInArrow(_join_lines, RECORDS).filter(F.col("place") == WHOLE).select("file", "first", "record")
+    # The first block is joined in any case, which tells the file's first record.
+    whole = (lines if joined else lines.filter("block = 0")).mapInArrow(_join_lines, RECORDS)
+    whole = whole.filter(F.col("place") == WHOLE).select("file", "first", "record")
+    if not joined:
+        whole = whole.unionByName(lines.filter("block > 0").select("file", F.lit(False).alias("first"), F.col("value").alias("record")))
     if cut:
         whole = whole.unionByName(_stitched(lines.filter(among([(file, block) for file, block, _ in cut]))))
     return whole.select("file", "first", _text(F.col("record")).alias("record")).filter("record != ''")

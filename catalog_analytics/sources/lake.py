@@ -9,7 +9,10 @@ exposes a partial or empty raw table, and loading twice never doubles rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,15 +76,24 @@ def ingest(
 
     Files are located by name (ignoring case) anywhere under ``landing``.
     Tables are processed in order; the first missing file raises
-    ``FileNotFoundError`` before any later table is touched. Returns the load
+    ``FileNotFoundError`` before any later table is touched. While one table is
+    stored, the next one's export is read to choose its types. Returns the load
     audit: ``table_name``, ``n_rows`` (records read and loaded), ``n_columns``.
     """
     found = {r["table_name"]: r["path"] for r in discover_csv(spark, landing, tables).collect()}
-    audit = []
-    for table in tables:
+
+    def read(table: str):
         if table not in found:
             raise FileNotFoundError(f"no file {table}.csv (any case) under {landing}")
-        audit.append((table, *_replace_table(*read_typed_csv(spark, found[table], multi_line), lake, table, store)))
+        return read_typed_csv(spark, found[table], multi_line)
+
+    audit = []
+    with ThreadPoolExecutor(1) as ahead:
+        exports = (ahead.submit(inheritable_thread_target(spark)(read), table) for table in tables)
+        following = next(exports, None)
+        for table in tables:
+            export, following = following.result(), next(exports, None)
+            audit.append((table, *_replace_table(*export, lake, table, store)))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 

@@ -64,3 +64,14 @@ def test_a_file_whose_blocks_hold_whole_records_is_joined_once(spark, small_bloc
     records = csv_records(spark, str(tmp_path / "one.csv"))
     assert records.count() == 1001
     assert records._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+def test_lines_without_open_quotes_are_records_as_they_are(spark, small_blocks, tmp_path):
+    rows = [("id", "n"), *[(str(i), str(i % 7)) for i in range(3000)], ("id", "n")]
+    (tmp_path / "one.csv").write_text("﻿" + written(rows, "\r\n"), newline="")
+    records = csv_records(spark, str(tmp_path / "one.csv"))
+    assert sorted(r.record for r in records.collect()) == sorted(",".join(row) for row in rows)
+    assert [r.record for r in records.filter("first").collect()] == ["id,n"]
+    # Only the first block goes through the step that joins lines.
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Union" in plan
